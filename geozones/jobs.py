@@ -18,7 +18,7 @@ from geozones.functions.tags import has_tag
 from geozones.operators import cells, changes, clustering, documents, elements, proximity, roads, zones
 from geozones.operators import regions as regions_ops
 from geozones.plans import analysis, ingest, node_state
-from geozones.session import new_work_dir
+from geozones.session import materialise, new_work_dir
 from geozones.sources import extracts, sinks, tables
 
 K = 20
@@ -105,8 +105,13 @@ def fit_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.fit_centers(signal_points(spark, data_dir), K, MAX_ITER)
 
 
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal points written once to the shared folder, for jobs that read them several times."""
+    return materialise(signal_points(spark, data_dir))
+
+
 def _labelled(spark: SparkSession, data_dir: str):
-    points = signal_points(spark, data_dir)
+    points = _points(spark, data_dir)
     centres = clustering.fit_centers(points, K, MAX_ITER)
     return clustering.assign_clusters(points, centres), centres
 
@@ -230,7 +235,7 @@ def region_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_danger_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each district's signals in globally flagged zones."""
-    points = signal_points(spark, data_dir)
+    points = _points(spark, data_dir)
     centres = clustering.fit_centers(points, K, MAX_ITER)
     labelled = clustering.assign_clusters(points, centres)
     danger = zones.danger_points(labelled, zones.sparse_clusters(zones.cluster_sizes(labelled), Q))
@@ -489,7 +494,8 @@ def apply_node_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node creations and modifications per fitted cluster."""
-    return changes.changes_per_cluster(_changes(spark, data_dir), fit_centers(spark, data_dir))
+    centres = materialise(fit_centers(spark, data_dir))
+    return changes.changes_per_cluster(_changes(spark, data_dir), centres)
 
 
 def _incremental_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,7 +507,7 @@ def _incremental_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_danger_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Danger points recomputed on the node state after the change feed."""
-    danger, _, _ = zones.danger_zones(_incremental_points(spark, data_dir), K, Q, MAX_ITER)
+    danger, _, _ = zones.danger_zones(materialise(_incremental_points(spark, data_dir)), K, Q, MAX_ITER)
     return danger.select("element_id", "latitude", "longitude", "cluster")
 
 

@@ -90,10 +90,37 @@ def _sq_py(u: float, v: float, cu: float, cv: float) -> float:
     return du * du + dv * dv
 
 
+def _extend_from_candidates(cands: list, limit: int, centres: list, k: int) -> bool:
+    """Add as many farthest-first centres as one pass's top candidates prove.
+
+    `cands` holds the `limit` points farthest from their nearest centre, as
+    [distance, u, v].  Adding a centre only lowers distances, so while the best
+    updated candidate is strictly farther than the last candidate's old distance
+    no point outside the list can beat it, and the step is exact.  Returns True
+    when the group is finished (k centres, or no point left away from a centre).
+    """
+    complete = len(cands) < limit
+    bound = min((c[0] for c in cands), default=0.0)
+    while True:
+        if not cands:
+            return True
+        best = max(cands, key=lambda c: (c[0], -c[1], -c[2]))
+        if best[0] == 0:
+            return True
+        if not complete and not best[0] > bound:
+            return False
+        cu, cv = best[1], best[2]
+        centres.append((cu, cv))
+        if len(centres) >= k:
+            return True
+        for c in cands:
+            c[0] = min(c[0], _sq_py(c[1], c[2], cu, cv))
+
+
 class _Fitter:
     """Holds the cached weighted points and runs passes for every active group."""
 
-    # Candidates returned per farthest-first pass when there is a single group.
+    # Candidates returned per farthest-first pass, shared among the active groups.
     TOP_CANDIDATES = 2048
 
     def __init__(self, wp: DataFrame):
@@ -127,62 +154,23 @@ class _Fitter:
         centres = {r[_GROUP]: [(r["m"]["u"], r["m"]["v"])] for r in firsts}
         active = {g for g in centres if k_of[g] > 1}
         while active:
-            scored = self._with_nearest(centres, active)
+            scored = self._with_nearest(centres, active).select(_GROUP, F.col("_near.d").alias("d"), "u", "v")
+            order = [F.col("d").desc(), F.col("u"), F.col("v")]
             if self.single:
-                self._extend_from_candidates(scored, centres, active, k_of)
-                continue
-            far = scored.groupBy(_GROUP).agg(
-                F.max(
-                    F.struct(F.col("_near.d").alias("d"), (-F.col("u")).alias("nu"), (-F.col("v")).alias("nv"))
-                ).alias("f")
-            )
-            for r in far.collect():
-                g, f = r[_GROUP], r["f"]
-                if f["d"] == 0:
-                    active.discard(g)
-                    continue
-                centres[g].append((-f["nu"], -f["nv"]))
-                if len(centres[g]) >= k_of[g]:
+                limit = self.TOP_CANDIDATES
+                top = scored.orderBy(*order).limit(limit)
+            else:
+                limit = max(64, self.TOP_CANDIDATES // len(active))
+                rank = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order))
+                top = scored.withColumn("_r", rank).where(F.col("_r") <= limit).drop("_r")
+            cands: dict = {g: [] for g in active}
+            for r in top.collect():
+                cands[r[_GROUP]].append([r["d"], r["u"], r["v"]])
+            for g in list(active):
+                if _extend_from_candidates(cands[g], limit, centres[g], k_of[g]):
                     active.discard(g)
         return centres
 
-    def _extend_from_candidates(self, scored: DataFrame, centres: dict, active: set, k_of: dict) -> None:
-        """Add as many farthest-first centres as one pass's top candidates prove.
-
-        The pass returns the TOP_CANDIDATES points farthest from their nearest
-        centre.  Adding a centre only lowers distances, so while the best updated
-        candidate is strictly farther than the last candidate's old distance, no
-        point outside the list can beat it, and the step is exact.
-        """
-        g = self.groups[0]
-        m = self.TOP_CANDIDATES
-        rows = (
-            scored.select(F.col("_near.d").alias("d"), "u", "v")
-            .orderBy(F.col("d").desc(), F.col("u"), F.col("v"))
-            .limit(m)
-            .collect()
-        )
-        complete = len(rows) < m
-        bound = rows[-1]["d"] if rows else 0.0
-        cands = [[r["d"], r["u"], r["v"]] for r in rows]
-        while True:
-            if not cands:
-                active.discard(g)
-                return
-            best = max(cands, key=lambda c: (c[0], -c[1], -c[2]))
-            if best[0] == 0:
-                active.discard(g)
-                return
-            if not complete and not best[0] > bound:
-                return
-            cu, cv = best[1], best[2]
-            centres[g].append((cu, cv))
-            if len(centres[g]) >= k_of[g]:
-                active.discard(g)
-                return
-            for c in cands:
-                c[0] = min(c[0], _sq_py(c[1], c[2], cu, cv))
-
     def lloyd(self, centres: dict, max_iter: int, tol_units: float = 0.0) -> dict:
         """Lloyd passes; exact integer sums, centre = sum / count rounded once to double."""
         origin = {g: (int(round(c[0][0])), int(round(c[0][1]))) for g, c in centres.items()}
@@ -243,6 +231,17 @@ def fit_centers(
     return fit_centers_by_group(points, None, k, max_iter, lat, lon)
 
 
+def _materialise(wp: DataFrame) -> DataFrame:
+    """Cut the lineage of the weighted points (reliable checkpoint) and cache them.
+
+    Every pass then plans against a short plan, and a lost executor re-reads the
+    checkpoint instead of recomputing the points from the raw input.
+    """
+    from geozones.session import materialise
+
+    return materialise(wp).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_centers_by_group(
     points: DataFrame,
     group: str | None,
@@ -257,7 +256,7 @@ def fit_centers_by_group(
     cluster, latitude, longitude.
     """
     spark = points.sparkSession
-    wp = _weighted_units(points, lat, lon, group).persist(StorageLevel.MEMORY_AND_DISK)
+    wp = _materialise(_weighted_units(points, lat, lon, group))
     try:
         fitter = _Fitter(wp)
         if not fitter.groups:
@@ -357,7 +356,7 @@ def fit_centers_scalable(
         initMode="k-means||",
     ).fit(vectors)
     start = [(float(c[0]) * UNITS_PER_DEGREE, float(c[1]) * UNITS_PER_DEGREE) for c in model.clusterCenters()]
-    wp = _weighted_units(clean, lat, lon, None).persist(StorageLevel.MEMORY_AND_DISK)
+    wp = _materialise(_weighted_units(clean, lat, lon, None))
     try:
         fitter = _Fitter(wp)
         centres = fitter.lloyd({fitter.groups[0]: start}, max_iter, tol_units=tol_degrees * UNITS_PER_DEGREE)
@@ -459,8 +458,10 @@ def sweep_k(
     Output: k, n_clusters, inertia (degrees squared), silhouette, is_best (highest
     silhouette, ties to the smaller k).
     """
+    from geozones.session import materialise
+
     ks = sorted({int(k) for k in ks})
-    base = points.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
+    base = materialise(points.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude")))
     replicated = base.select(F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), "latitude", "longitude")
     centres = fit_centers_by_group(replicated, "k", {k: k for k in ks}, max_iter)
     labelled = assign_clusters_by_group(replicated, centres, "k")

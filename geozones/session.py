@@ -35,3 +35,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     base = shared_dir(spark)
     return os.path.join(base.rstrip("/"), "geozones-work", name, uuid.uuid4().hex)
+
+
+def materialise(df):
+    """Write `df` once to the shared checkpoint folder and continue from that copy.
+
+    Used where one derived table feeds several steps: the input is scanned and
+    shuffled once, later plans stay short, and a lost executor re-reads the copy
+    instead of recomputing it from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
