@@ -61,22 +61,37 @@ def _sq(u: Column, v: Column, cu, cv) -> Column:
     return du * du + dv * dv
 
 
+def _double_sql(x: float) -> str:
+    """Exact SQL double literal (shortest round-trip text with the D suffix)."""
+    return f"{float(x)!r}D"
+
+
 def _centre_array(centres: list[tuple[float, float]]) -> Column:
-    """Centres as one array-of-struct literal.
+    """Centres as one array-of-struct literal, built JVM-side from one SQL expression.
 
     Spark passes a complex literal to generated code by reference, so passes with
     new centre values reuse the compiled code instead of compiling it again.
     """
-    return F.array(
-        *[
-            F.struct(F.lit(i).alias("id"), F.lit(float(cu)).alias("u"), F.lit(float(cv)).alias("v"))
-            for i, (cu, cv) in enumerate(centres)
-        ]
+    items = ", ".join(
+        f"named_struct('id', {i}, 'u', {_double_sql(cu)}, 'v', {_double_sql(cv)})" for i, (cu, cv) in enumerate(centres)
     )
+    return F.expr(f"array({items})")
+
+
+_NEAREST_SQL = (
+    "array_min(transform({cs}, c -> named_struct("
+    "'d', (CAST(u AS DOUBLE) - c.u) * (CAST(u AS DOUBLE) - c.u) + (CAST(v AS DOUBLE) - c.v) * (CAST(v AS DOUBLE) - c.v), "
+    "'id', c.id)))"
+)
 
 
 def _nearest_in(cs: Column | str) -> Column:
-    """struct(d, id) of the nearest centre in an array column; ties to the lower id."""
+    """struct(d, id) of the nearest centre; ties to the lower id.
+
+    `cs` is a column name holding the centre array, or a centre-array Column.
+    """
+    if isinstance(cs, str):
+        return F.expr(_NEAREST_SQL.format(cs=cs))
     u, v = F.col("u"), F.col("v")
     return F.array_min(
         F.transform(cs, lambda c: F.struct(_sq(u, v, c["u"], c["v"]).alias("d"), c["id"].alias("id")))
@@ -132,7 +147,11 @@ class _Fitter:
     def _with_nearest(self, centres: dict, active: set) -> DataFrame:
         if self.single:
             g = self.groups[0]
-            return self.wp.select("*", _nearest_in(_centre_array(centres[g])).alias("_near"))
+            items = ", ".join(
+                f"named_struct('id', {i}, 'u', {_double_sql(cu)}, 'v', {_double_sql(cv)})"
+                for i, (cu, cv) in enumerate(centres[g])
+            )
+            return self.wp.selectExpr("*", _NEAREST_SQL.format(cs=f"array({items})") + " AS _near")
         total = sum(len(centres[g]) for g in active)
         rows = [(g, [(i, float(cu), float(cv)) for i, (cu, cv) in enumerate(centres[g])]) for g in active]
         gtype = self.wp.schema[_GROUP].dataType

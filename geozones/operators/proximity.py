@@ -15,7 +15,6 @@ point can be closer), and only unsettled queries go to the next round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,24 +45,41 @@ def _spread(df: DataFrame, lat: str, lon: str, side_m: float) -> DataFrame:
     )
 
 
+def _candidates(q: DataFrame, t: DataFrame, qa: str, qo: str, ta: str, to: str, side: float, spread_queries: bool) -> DataFrame:
+    """Query/target rows sharing a cell key, one side sent to its 27 neighbouring cells.
+
+    The smaller side is the one replicated, so the shuffle carries 27 copies of
+    the fewer rows.
+    """
+    if spread_queries:
+        left, right = _spread(q, qa, qo, side), _keyed(t, ta, to, side)
+    else:
+        left, right = _keyed(q, qa, qo, side), _spread(t, ta, to, side)
+    return left.join(right, ["_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
+
+
 def pairs_within(
     queries: DataFrame,
     targets: DataFrame,
     radius_m: float,
     q_cols=("q_id", "q_lat", "q_lon"),
     t_cols=("t_id", "t_lat", "t_lon"),
+    spread_queries: bool | None = None,
 ) -> DataFrame:
     """All (query, target) pairs with haversine distance <= radius_m.
 
     `queries` and `targets` carry (id, lat, lon) under the given column names.
+    The side to replicate is the smaller one unless `spread_queries` says.
     Output: the query and target columns plus distance_m.
     """
     qi, qa, qo = q_cols
     ti, ta, to = t_cols
     side = max(float(radius_m), 1e-3)
-    q = _spread(queries.select(qi, qa, qo), qa, qo, side)
-    t = _keyed(targets.select(ti, ta, to), ta, to, side)
-    j = q.join(t, ["_cx", "_cy", "_cz"]).withColumn("distance_m", haversine_m(qa, qo, ta, to))
+    q = queries.select(qi, qa, qo)
+    t = targets.select(ti, ta, to)
+    if spread_queries is None:
+        spread_queries = q.count() <= t.count()
+    j = _candidates(q, t, qa, qo, ta, to, side, spread_queries).withColumn("distance_m", haversine_m(qa, qo, ta, to))
     return j.where(F.col("distance_m") <= F.lit(float(radius_m))).select(qi, qa, qo, ti, ta, to, "distance_m")
 
 
@@ -80,44 +96,47 @@ def nearest_target(
     Exact with slack_m = 0; with slack_m > 0 a query settles once its candidate is
     within the cell side plus slack, so the answer may be up to slack_m farther
     than the nearest.  No targets, no rows.  Output: q_id, t_id, distance_m.
+    Each round's best candidates are written once to the shared folder and serve
+    both the settled answers and the next round's pending queries.
     """
+    from geozones.session import materialise
+
     qi, qa, qo = q_cols
     ti, ta, to = t_cols
     spark = queries.sparkSession
-    t_all = targets.select(ti, ta, to).persist(StorageLevel.MEMORY_AND_DISK)
     schema = f"{qi} bigint, {ti} bigint, distance_m double"
-    try:
-        if t_all.isEmpty():
-            return spark.createDataFrame([], schema)
-        pending = queries.select(qi, qa, qo)
-        settled = []
-        side = float(start_side_m)
-        covers_all = False
-        while True:
-            covers_all = side >= 2.0 * EARTH_RADIUS_M
-            q = _spread(pending, qa, qo, side)
-            t = _keyed(t_all, ta, to, side)
-            cand = q.join(t, ["_cx", "_cy", "_cz"]).withColumn("_d", haversine_m(qa, qo, ta, to))
-            best = cand.groupBy(qi).agg(F.min(F.struct(F.col("_d").alias("d"), F.col(ti).alias("t"))).alias("_b"))
-            limit = F.lit(float("inf")) if covers_all else F.lit(side + float(slack_m))
-            done = (
-                best.where(F.col("_b.d") <= limit)
-                .select(qi, F.col("_b.t").alias(ti), F.col("_b.d").alias("distance_m"))
-                .checkpoint()
-            )
-            settled.append(done)
-            if covers_all:
-                break
-            pending = pending.join(done.select(qi), qi, "left_anti").checkpoint()
-            if pending.isEmpty():
-                break
-            side *= 2.0
-        out = settled[0]
-        for part in settled[1:]:
-            out = out.unionByName(part)
-        return out
-    finally:
-        t_all.unpersist()
+    t_all = materialise(targets.select(ti, ta, to))
+    n_t = t_all.count()
+    if n_t == 0:
+        return spark.createDataFrame([], schema)
+    pending = materialise(queries.select(qi, qa, qo))
+    n_q = pending.count()
+    settled = []
+    side = float(start_side_m)
+    while n_q > 0:
+        covers_all = side >= 2.0 * EARTH_RADIUS_M
+        cand = _candidates(pending, t_all, qa, qo, ta, to, side, n_q <= n_t).withColumn(
+            "_d", haversine_m(qa, qo, ta, to)
+        )
+        best = materialise(
+            cand.groupBy(qi).agg(F.min(F.struct(F.col("_d").alias("d"), F.col(ti).alias("t"))).alias("_b"))
+        )
+        limit = float("inf") if covers_all else side + float(slack_m)
+        done = best.where(F.col("_b.d") <= F.lit(limit)).select(
+            qi, F.col("_b.t").alias(ti), F.col("_b.d").alias("distance_m")
+        )
+        settled.append(done)
+        if covers_all:
+            break
+        pending = materialise(pending.join(done.select(qi), qi, "left_anti"))
+        n_q = pending.count()
+        side *= 2.0
+    if not settled:
+        return spark.createDataFrame([], schema)
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def representatives(targets: DataFrame, side_m: float, t_cols=("t_id", "t_lat", "t_lon")) -> DataFrame:

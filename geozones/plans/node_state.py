@@ -25,7 +25,10 @@ from geozones.operators.changes import (
     resolve_state,
 )
 
-BUCKETS = 64
+# Node rows per bucket when the table is created; a bucket is rewritten whole by
+# an upsert that touches it, so buckets stay small enough to rewrite cheaply.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 16_384
 _BUCKET = "bucket"
 
 
@@ -46,20 +49,44 @@ def _state_path(table: str) -> str:
     return os.path.join(table, "state")
 
 
-def initialise(spark: SparkSession, elements: DataFrame, table: str, buckets: int = BUCKETS) -> None:
-    """Load the bulk node state once; a table that is already complete is left as is."""
+def _meta_path(table: str) -> str:
+    return os.path.join(table, "meta")
+
+
+def _write_buckets(df: DataFrame, path: str, dynamic: bool = False) -> None:
+    """One file per bucket: rows are grouped by bucket before the partitioned write."""
+    writer = df.repartition(_BUCKET).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(_BUCKET).parquet(path)
+
+
+def initialise(spark: SparkSession, elements: DataFrame, table: str, buckets: int | None = None) -> None:
+    """Load the bulk node state once; a table that is already complete is left as is.
+
+    The bucket count follows the bulk size unless given, and is recorded with the
+    table so every later upsert hashes the same way.
+    """
     state = _state_path(table)
     if _exists(spark, os.path.join(state, "_SUCCESS")):
         return
-    resolve_state(bulk_candidates(elements)).withColumn(_BUCKET, _bucket(buckets)).write.mode(
-        "overwrite"
-    ).partitionBy(_BUCKET).parquet(state)
+    resolved = resolve_state(bulk_candidates(elements))
+    if buckets is None:
+        rows = resolved.count()
+        buckets = max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+    spark.createDataFrame([(int(buckets),)], "n_buckets int").write.mode("overwrite").parquet(_meta_path(table))
+    _write_buckets(resolved.withColumn(_BUCKET, _bucket(buckets)), state)
+
+
+def _bucket_count(spark: SparkSession, table: str) -> int:
+    return int(spark.read.parquet(_meta_path(table)).first()["n_buckets"])
 
 
-def upsert(spark: SparkSession, changes: DataFrame, table: str, batch_id: int, buckets: int = BUCKETS) -> None:
+def upsert(spark: SparkSession, changes: DataFrame, table: str, batch_id: int) -> None:
     """Apply change messages to the table; safe to repeat for the same batch_id."""
     state = _state_path(table)
     staging = os.path.join(table, "staging", f"batch={batch_id}")
+    buckets = _bucket_count(spark, table)
     if not _exists(spark, os.path.join(staging, "_SUCCESS")):
         cands = change_candidates(changes).withColumn(_BUCKET, _bucket(buckets))
         touched = [r[0] for r in cands.select(_BUCKET).distinct().collect()]
@@ -67,10 +94,8 @@ def upsert(spark: SparkSession, changes: DataFrame, table: str, batch_id: int, b
             return
         current = spark.read.parquet(state).where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
         merged = resolve_state(current.unionByName(cands.drop(_BUCKET)))
-        merged.withColumn(_BUCKET, _bucket(buckets)).write.mode("overwrite").partitionBy(_BUCKET).parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        _BUCKET
-    ).parquet(state)
+        _write_buckets(merged.withColumn(_BUCKET, _bucket(buckets)), staging)
+    _write_buckets(spark.read.parquet(staging), state, dynamic=True)
 
 
 def read_live(spark: SparkSession, table: str) -> DataFrame:
