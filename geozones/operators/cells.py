@@ -35,22 +35,30 @@ def heat_cells_multizoom(
     lat: str = "latitude",
     lon: str = "longitude",
 ) -> DataFrame:
-    """Density cells for several zooms from one scan: zoom, x, y, n_points."""
+    """Density cells for several zooms from one scan: zoom, x, y, n_points.
+
+    Points are counted once at the finest zoom; each finest cell then emits its
+    ancestor at every zoom and one grouped sum builds all levels.
+    """
     zooms = sorted(set(int(z) for z in zooms))
     top = zooms[-1]
     finest = cell_counts(points, top, lat, lon)
-    parts = []
-    for z in zooms:
-        s = top - z
-        parts.append(
-            finest.groupBy(F.shiftright("x", s).alias("x"), F.shiftright("y", s).alias("y"))
-            .agg(F.sum("n_points").alias("n_points"))
-            .select(F.lit(z).alias("zoom"), "x", "y", "n_points")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    levels = F.array(
+        *[
+            F.struct(
+                F.lit(z).alias("zoom"),
+                F.shiftright("x", top - z).alias("x"),
+                F.shiftright("y", top - z).alias("y"),
+            )
+            for z in zooms
+        ]
+    )
+    return (
+        finest.select(F.explode(levels).alias("c"), "n_points")
+        .groupBy("c.zoom", "c.x", "c.y")
+        .agg(F.sum("n_points").alias("n_points"))
+        .select("zoom", "x", "y", "n_points")
+    )
 
 
 def sparse_cells(points: DataFrame, zoom: int = 12, q: float = 0.25) -> DataFrame:

@@ -8,7 +8,7 @@ neighbouring cells, and an equi-join on the cell key produces only nearby
 candidates, which the exact haversine test then filters.  Poles and the
 antimeridian need no special case.
 
-Nearest-neighbour search runs in rounds of doubling cell size; a query is
+Nearest-neighbour search runs in rounds of growing cell size (x4 per round); a query is
 settled once its best candidate is no farther than the cell side (no unseen
 point can be closer), and only unsettled queries go to the next round.
 """
@@ -90,6 +90,7 @@ def nearest_target(
     slack_m: float = 0.0,
     q_cols=("q_id", "q_lat", "q_lon"),
     t_cols=("t_id", "t_lat", "t_lon"),
+    growth: float = 4.0,
 ) -> DataFrame:
     """Nearest target of every query by haversine distance; ties to the smaller target id.
 
@@ -130,7 +131,7 @@ def nearest_target(
             break
         pending = materialise(pending.join(done.select(qi), qi, "left_anti"))
         n_q = pending.count()
-        side *= 2.0
+        side *= growth
     if not settled:
         return spark.createDataFrame([], schema)
     out = settled[0]

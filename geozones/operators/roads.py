@@ -44,12 +44,19 @@ def road_ways(current: DataFrame) -> DataFrame:
     )
 
 
-def way_segments(members: DataFrame, roads: DataFrame) -> DataFrame:
-    """Segments between consecutive members of road ways whose ends both have valid positions.
+def road_members(current: DataFrame) -> DataFrame:
+    """Members of road ways only, resolved to node positions (as way_members)."""
+    return way_members(current.where((F.col("element_type") != "way") | has_tag("tags", ROAD_KEY)))
 
-    Output: way_id, pos, lat1, lon1, lat2, lon2, length_m.  Gaps are not bridged.
+
+def way_segments(members: DataFrame, roads: DataFrame | None = None) -> DataFrame:
+    """Segments between consecutive members whose ends both have valid positions.
+
+    `members` are resolved way members; when `roads` is given, only its ways are
+    kept.  Output: way_id, pos, lat1, lon1, lat2, lon2, length_m.  Gaps are not
+    bridged.
     """
-    m = members.join(roads.select("way_id"), "way_id", "left_semi")
+    m = members if roads is None else members.join(roads.select("way_id"), "way_id", "left_semi")
     w = Window.partitionBy("way_id").orderBy("pos")
     nxt = m.select(
         "way_id",
