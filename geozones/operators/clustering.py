@@ -23,6 +23,7 @@ size is bounded by groups x k and checked.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark import StorageLevel
@@ -191,7 +192,11 @@ class _Fitter:
         return centres
 
     def lloyd(self, centres: dict, max_iter: int, tol_units: float = 0.0) -> dict:
-        """Lloyd passes; exact integer sums, centre = sum / count rounded once to double."""
+        """Lloyd passes; exact integer sums, centre = sum / count rounded once to double.
+
+        A group stops when no centre moves, or when every centre moves less than
+        `tol_units` (Euclidean, in 1e-7 degree units).
+        """
         origin = {g: (int(round(c[0][0])), int(round(c[0][1]))) for g, c in centres.items()}
         origin_u = F.create_map(*[x for g, o in origin.items() for x in (F.lit(g), F.lit(o[0]))])
         origin_v = F.create_map(*[x for g, o in origin.items() for x in (F.lit(g), F.lit(o[1]))])
@@ -216,9 +221,9 @@ class _Fitter:
                     float(Fraction(ov * n + r["sv"], n)),
                 )
             for g in list(active):
-                shift = max(max(abs(a[0] - b[0]), abs(a[1] - b[1])) for a, b in zip(moved[g], centres[g]))
+                shift = max(math.hypot(a[0] - b[0], a[1] - b[1]) for a, b in zip(moved[g], centres[g]))
                 centres[g] = moved[g]
-                if shift <= tol_units:
+                if shift == 0 or shift < tol_units:
                     active.discard(g)
         return centres
 
