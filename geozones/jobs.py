@@ -519,3 +519,13 @@ def danger_zone_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(
         "element_id", F.coalesce("before", F.lit(False)).alias("before"), F.coalesce("after", F.lit(False)).alias("after")
     )
+
+
+def editor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-editor message volume in the change feed and its share of the feed."""
+    return changes.editor_activity(_changes(spark, data_dir))
+
+
+def danger_heat_multizoom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat cells of the danger points at every zoom a map viewer uses (6 to 16)."""
+    return cells.heat_cells_multizoom(danger_points(spark, data_dir), (6, 8, 10, 12, 14, 16))

@@ -246,12 +246,20 @@ def fit_centers(
     max_iter: int = 300,
     lat: str = "latitude",
     lon: str = "longitude",
+    method: str = "deterministic",
+    seed: int = 42,
 ) -> DataFrame:
-    """Reproducible k-means centres: cluster, latitude, longitude (degrees).
+    """k-means centres: cluster, latitude, longitude (degrees).
 
-    Every row counts, repeats included.  Returns fewer than k centres when there
-    are fewer distinct positions, and no rows for no points.
+    method='deterministic' (default) is reproducible across row orders and
+    partitionings; every row counts, repeats included; fewer than k centres come
+    back when there are fewer distinct positions, and no rows for no points.
+    method='mllib' is the randomised scalable fit (see fit_centers_scalable).
     """
+    if method == "mllib":
+        return fit_centers_scalable(points, k, seed, lat, lon).select("cluster", "latitude", "longitude")
+    if method != "deterministic":
+        raise ValueError(f"unknown method {method!r}")
     return fit_centers_by_group(points, None, k, max_iter, lat, lon)
 
 

@@ -40,26 +40,38 @@ def select_region_signals(
     )
 
 
-def ingest_signals(
+def ingest_extract(
     spark: SparkSession,
-    region_code: str,
     source_path: str,
-    regions_path: str,
     target_path: str,
+    box: tuple[float, float, float, float],
     key: str = "highway",
     value: str = "traffic_signals",
 ) -> DataFrame:
-    """Land a region's signals and return them as read back.
+    """Land the current tagged nodes inside a (south, west, north, east) box at `target_path`.
 
-    Output: element_type, element_id, lat, lon, tags.
+    The folder is replaced.  Returns the landed elements as read back:
+    element_type, element_id, lat, lon, tags.
     """
     elements = spark.read.schema(schemas.OSM_ELEMENTS).parquet(source_path)
-    regions = spark.read.schema(schemas.REGIONS).parquet(regions_path)
-    box = tables.region_box(regions, region_code)
     selected = select_region_signals(elements, box, key, value)
-    landed = os.path.join(target_path, region_code)
-    sinks.write_snapshots(selected, landed, ["id"])
-    back = sinks.flatten_snapshots(sinks.read_snapshots(spark, landed))
+    sinks.write_snapshots(selected, target_path, ["id"])
+    back = sinks.flatten_snapshots(sinks.read_snapshots(spark, target_path))
     return back.select(
         F.col("type").alias("element_type"), F.col("id").alias("element_id"), "lat", "lon", "tags"
     )
+
+
+def ingest_signals(
+    spark: SparkSession,
+    region_code: str,
+    source_path: str,
+    regions_path: str,
+    target_path: str,
+    key: str = "highway",
+    value: str = "traffic_signals",
+) -> DataFrame:
+    """Land a named region's signals under `<target_path>/<region_code>` and return them as read back."""
+    regions = spark.read.schema(schemas.REGIONS).parquet(regions_path)
+    box = tables.region_box(regions, region_code)
+    return ingest_extract(spark, source_path, os.path.join(target_path, region_code), box, key, value)

@@ -117,3 +117,30 @@ def test_write_results_and_ingest(spark, sf0001):
     landed = jobs.ingest_signals(spark, sf0001)
     assert landed.count() == landed.select("element_id").distinct().count()
     assert landed.where(F.col("tags")["highway"] != "traffic_signals").count() == 0
+
+
+def test_danger_heat_multizoom_counts_every_danger_point(spark, sf001):
+    n = jobs.danger_points(spark, sf001).count()
+    per_zoom = {}
+    for r in jobs.danger_heat_multizoom(spark, sf001).collect():
+        per_zoom[r.zoom] = per_zoom.get(r.zoom, 0) + r.n_points
+    assert per_zoom == {z: n for z in (6, 8, 10, 12, 14, 16)}
+
+
+def test_fit_method_switch(spark, sf0001):
+    from geozones.operators import clustering
+
+    points = jobs.signal_points(spark, sf0001)
+    assert clustering.fit_centers(points, 5, method="mllib").count() <= 5
+    with pytest.raises(ValueError):
+        clustering.fit_centers(points, 5, method="other")
+
+
+def test_ingest_extract_with_box(spark, sf0001, tmp_dir):
+    from geozones.plans.ingest import ingest_extract
+
+    box = (40.3, -4.1, 40.8, -3.5)
+    out = ingest_extract(spark, f"{sf0001}/osm_elements.parquet", tmp_dir, box).collect()
+    assert out
+    assert all(box[0] <= r.lat <= box[2] and box[1] <= r.lon <= box[3] for r in out)
+    assert {r.element_id for r in out} <= {r.element_id for r in jobs.signal_points(spark, sf0001).collect()}
