@@ -448,7 +448,8 @@ def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish labelled points, centres, heat cells and markers; report row counts."""
     readable = read_extract_docs(spark, data_dir)
-    result = analysis.danger_zone_tables(analysis.analysis_points(readable), K, Q, MAX_ITER)
+    points = materialise(analysis.analysis_points(readable))
+    result = analysis.danger_zone_tables(points, K, Q, MAX_ITER)
     chosen = {
         "labelled": result["labelled"],
         "centres": result["centres"].select("cluster", "latitude", "longitude"),

@@ -121,7 +121,9 @@ def snapshot_diff(readable: DataFrame) -> DataFrame:
 
 def extract_signals(current: DataFrame) -> DataFrame:
     """Signal nodes of the current documents, first occurrence per id by (object_path, pos)."""
-    exploded = explode_elements(current).join(current.select("doc_id", "object_path"), "doc_id")
+    exploded = current.select("object_path", F.posexplode("elements").alias("pos", "e")).select(
+        "object_path", "pos", "e.type", "e.id", "e.lat", "e.lon", "e.tags"
+    )
     signals = exploded.where(
         (F.col("type") == "node") & (map_tag_value("tags", "highway") == "traffic_signals")
     )

@@ -12,7 +12,7 @@ def units(x: float) -> int:
     return int(round(x * 1e7))
 
 
-def fit_reference(points, k: int, max_iter: int):
+def fit_brute_force(points, k: int, max_iter: int):
     """Farthest-first start plus Lloyd passes, written directly from the rules."""
     if not points:
         return []

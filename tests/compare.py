@@ -1,4 +1,4 @@
-"""Result comparison helpers: DuckDB reference runs and tolerant multiset equality."""
+"""Result comparison helpers: DuckDB runs of the reference SQL and tolerant multiset equality."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geozones import jobs
 from geozones.operators import clustering, zones
-from tests.brute import fit_reference, silhouette_sq
+from tests.brute import fit_brute_force, silhouette_sq
 
 
 def _frame(spark, pts):
@@ -26,7 +26,7 @@ def test_fit_matches_brute_force_on_signal_points(spark, sf001):
     points = jobs.signal_points(spark, sf001)
     pts = [(r.latitude, r.longitude) for r in points.collect()]
     got = _rows(clustering.fit_centers(points, 20, 300))
-    assert got == fit_reference(pts, 20, 300)
+    assert got == fit_brute_force(pts, 20, 300)
 
 
 @pytest.mark.parametrize("k,max_iter", [(8, 5), (3, 300)])
@@ -35,7 +35,7 @@ def test_fit_matches_brute_force_small(spark, k, max_iter):
     pts = [(round(40 + rnd.random(), 7), round(-4 + rnd.random(), 7)) for _ in range(300)]
     pts += pts[:40]  # repeated positions count again
     got = _rows(clustering.fit_centers(_frame(spark, pts), k, max_iter))
-    assert got == fit_reference(pts, k, max_iter)
+    assert got == fit_brute_force(pts, k, max_iter)
 
 
 def test_fit_independent_of_partitioning(spark, sf001):

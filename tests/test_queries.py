@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from geozones import jobs
 from geozones.plans import analysis
-from tests.brute import fit_reference, haversine
+from tests.brute import fit_brute_force, haversine
 
 
 def _flag(points, k=20, q=0.25, max_iter=300):
     """Brute-force danger flags: {index: cluster} of points in sparse clusters."""
-    centres = fit_reference(points, k, max_iter)
+    centres = fit_brute_force(points, k, max_iter)
     if not centres:
         return {}, []
     u = np.array([[round(a * 1e7), round(b * 1e7)] for a, b in points], dtype=np.float64)
