@@ -303,6 +303,11 @@ def fit_centers_by_group(
     return _centres_frame(spark, centres, group, gtype)
 
 
+def _broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_CENTRES) -> DataFrame:
+    """Broadcast hint only when the (small, per-cluster) table is measured to fit the bound."""
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def _collect_centres(centres: DataFrame, limit: int = MAX_BROADCAST_CENTRES) -> list:
     rows = centres.select("cluster", "latitude", "longitude").limit(limit + 1).collect()
     if len(rows) > limit:
@@ -354,7 +359,7 @@ def assign_clusters_by_group(
     near = F.array_min(
         F.transform("_cs", lambda c: F.struct(_sq(u, v, c["u"], c["v"]).alias("d"), c["id"].alias("id")))
     )
-    return points.join(F.broadcast(cs), group, "left").withColumn("cluster", near["id"].cast("int")).drop("_cs")
+    return points.join(_broadcast_if_small(cs), group, "left").withColumn("cluster", near["id"].cast("int")).drop("_cs")
 
 
 def fit_centers_scalable(
@@ -452,7 +457,7 @@ def silhouette_by_group(labelled: DataFrame, group: str) -> DataFrame:
     )
     x = F.col("latitude") - F.lit(lat0)
     y = F.col("longitude") - F.lit(lon0)
-    pts = labelled.join(F.broadcast(per_group), group).select(
+    pts = labelled.join(_broadcast_if_small(per_group), group).select(
         group, "cluster", "_st", "_m", x.alias("x"), y.alias("y")
     )
 
@@ -498,7 +503,7 @@ def sweep_k(
     centres = fit_centers_by_group(replicated, "k", {k: k for k in ks}, max_iter)
     labelled = assign_clusters_by_group(replicated, centres, "k")
     with_centre = labelled.join(
-        F.broadcast(centres.withColumnRenamed("latitude", "clat").withColumnRenamed("longitude", "clon")),
+        _broadcast_if_small(centres.withColumnRenamed("latitude", "clat").withColumnRenamed("longitude", "clon")),
         ["k", "cluster"],
     )
     dx = F.col("latitude") - F.col("clat")

@@ -131,3 +131,14 @@ def test_sweep_marks_one_best(spark, sf0001):
     assert sum(r.is_best for r in out) == 1
     best = max(out, key=lambda r: (r.silhouette if r.silhouette is not None else -2, -r.k))
     assert best.is_best
+
+
+def test_hot_position_holding_a_third_of_rows(spark):
+    rnd = random.Random(21)
+    pts = [(round(40 + rnd.random(), 7), round(-4 + rnd.random(), 7)) for _ in range(400)]
+    pts += [(40.5, -3.5)] * 200  # one position repeated: a third of all rows
+    df = _frame(spark, pts).repartition(7)
+    got = _rows(clustering.fit_centers(df, 10, 300))
+    assert got == fit_brute_force(pts, 10, 300)
+    labelled = clustering.assign_clusters(df, clustering.fit_centers(df, 10, 300))
+    assert zones.cluster_sizes(labelled).agg(F.sum("size")).first()[0] == 600
