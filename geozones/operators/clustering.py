@@ -568,5 +568,9 @@ def cluster_outliers(
         .where((F.col("mean_dist") > 0) & (F.col("dist") > F.lit(factor) * F.col("mean_dist")))
         .withColumn("ratio", F.col("dist") / F.col("mean_dist"))
     )
-    rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.col("dist").desc(), F.col("element_id")))
-    return far.select("element_id", "cluster", "dist", "ratio", rank.cast("int").alias("rank"))
+    from geozones.operators.ranking import row_number_within
+
+    ranked = row_number_within(
+        far.select("element_id", "cluster", "dist", "ratio"), "cluster", [F.col("dist").desc(), F.col("element_id")]
+    )
+    return ranked.select("element_id", "cluster", "dist", "ratio", "rank")
