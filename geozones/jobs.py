@@ -272,7 +272,7 @@ def way_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def _segments(spark: SparkSession, data_dir: str):
     current = _current(spark, data_dir)
     road = roads.road_ways(current)
-    return current, road, roads.way_segments(roads.road_members(current))
+    return current, road, roads.road_segments(current)
 
 
 def way_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

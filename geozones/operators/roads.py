@@ -1,13 +1,13 @@
 """Road network measures from current ways and their member nodes.
 
-Way members are resolved with one join on node id (AQE splits a hot node's
-partition).  Consecutive members are paired with a window over each way: OSM
-caps a way at 2,000 nodes, so one way is a bounded group.
+Way members are resolved with joins on node id (AQE splits a hot node's
+partition).  Consecutive members are paired from each way's own member list or
+by a join on (way, position), never by gathering a way into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geozones.functions.geo import haversine_m, tile_x, tile_y, valid_position
@@ -44,35 +44,55 @@ def road_ways(current: DataFrame) -> DataFrame:
     )
 
 
-def road_members(current: DataFrame) -> DataFrame:
-    """Members of road ways only, resolved to node positions (as way_members)."""
-    return way_members(current.where((F.col("element_type") != "way") | has_tag("tags", ROAD_KEY)))
+def _segment_rows(pairs: DataFrame) -> DataFrame:
+    valid = valid_position("lat1", "lon1") & valid_position("lat2", "lon2")
+    return pairs.where(valid).select(
+        "way_id", "pos", "lat1", "lon1", "lat2", "lon2", haversine_m("lat1", "lon1", "lat2", "lon2").alias("length_m")
+    )
 
 
-def way_segments(members: DataFrame, roads: DataFrame | None = None) -> DataFrame:
-    """Segments between consecutive members whose ends both have valid positions.
+def road_segments(current: DataFrame) -> DataFrame:
+    """Segments of current road ways between consecutive members with valid positions.
 
-    `members` are resolved way members; when `roads` is given, only its ways are
-    kept.  Output: way_id, pos, lat1, lon1, lat2, lon2, length_m.  Gaps are not
-    bridged.
+    Pairs come straight from each way's member list (the list zipped with itself
+    shifted by one), so no way is ever gathered into one task; both ends are then
+    resolved with joins on node id.  Output: way_id, pos, lat1, lon1, lat2, lon2,
+    length_m.  Gaps are not bridged.
     """
-    m = members if roads is None else members.join(roads.select("way_id"), "way_id", "left_semi")
-    w = Window.partitionBy("way_id").orderBy("pos")
-    nxt = m.select(
+    roads = road_ways(current)
+    pairs = roads.select(
         "way_id",
-        "pos",
-        F.col("lat").alias("lat1"),
-        F.col("lon").alias("lon1"),
-        F.lead("lat").over(w).alias("lat2"),
-        F.lead("lon").over(w).alias("lon2"),
-        F.lead("pos").over(w).alias("pos2"),
-    )
-    seg = nxt.where(
-        (F.col("pos2") == F.col("pos") + 1) & valid_position("lat1", "lon1") & valid_position("lat2", "lon2")
+        F.posexplode(
+            F.arrays_zip(
+                F.col("node_refs").alias("a"),
+                F.slice("node_refs", 2, F.greatest(F.size("node_refs") - 1, F.lit(1))).alias("b"),
+            )
+        ).alias("pos", "p"),
+        F.size("node_refs").alias("_n"),
+    ).where(F.col("pos") < F.col("_n") - 1)
+    nodes = current.where(F.col("element_type") == "node").select("element_id", "lat", "lon")
+    a = nodes.select(F.col("element_id").alias("_a"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
+    b = nodes.select(F.col("element_id").alias("_b"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    joined = (
+        pairs.select("way_id", F.col("pos").cast("int").alias("pos"), F.col("p.a").alias("_a"), F.col("p.b").alias("_b"))
+        .join(a, "_a")
+        .join(b, "_b")
     )
-    return seg.select(
-        "way_id", "pos", "lat1", "lon1", "lat2", "lon2", haversine_m("lat1", "lon1", "lat2", "lon2").alias("length_m")
+    return _segment_rows(joined)
+
+
+def way_segments(members: DataFrame, roads: DataFrame | None = None) -> DataFrame:
+    """Segments from resolved way members (see way_members), optionally only `roads`' ways.
+
+    Consecutive members are paired by an equi-join on (way_id, pos + 1), a key
+    that is unique per row, so a long way spreads like any other rows.
+    """
+    m = members if roads is None else members.join(roads.select("way_id"), "way_id", "left_semi")
+    first = m.select("way_id", "pos", F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
+    second = m.select(
+        "way_id", (F.col("pos") - 1).alias("pos"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2")
     )
+    return _segment_rows(first.join(second, ["way_id", "pos"]))
 
 
 def way_lengths(roads: DataFrame, segments: DataFrame) -> DataFrame:

@@ -144,3 +144,12 @@ def test_ingest_extract_with_box(spark, sf0001, tmp_dir):
     assert out
     assert all(box[0] <= r.lat <= box[2] and box[1] <= r.lon <= box[3] for r in out)
     assert {r.element_id for r in out} <= {r.element_id for r in jobs.signal_points(spark, sf0001).collect()}
+
+
+def test_segments_from_member_lists_match_member_join(spark, sf001):
+    from geozones.operators import elements, roads
+
+    current = elements.latest_elements(spark.read.parquet(f"{sf001}/osm_elements.parquet"))
+    a = sorted(tuple(r) for r in roads.road_segments(current).collect())
+    b = sorted(tuple(r) for r in roads.way_segments(roads.way_members(current), roads.road_ways(current)).collect())
+    assert a == b and a
