@@ -530,3 +530,9 @@ def editor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def danger_heat_multizoom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat cells of the danger points at every zoom a map viewer uses (6 to 16)."""
     return cells.heat_cells_multizoom(danger_points(spark, data_dir), (6, 8, 10, 12, 14, 16))
+
+
+def way_length_by_highway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kilometres of road per highway value inside each district."""
+    _, road, seg = _segments(spark, data_dir)
+    return regions_ops.road_km_by_highway(seg, road, tables.read_regions(spark, data_dir))

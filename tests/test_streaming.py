@@ -62,3 +62,9 @@ def test_assign_stream_matches_batch_labels(spark, sf001, tmp_dir):
         "change_seq", "element_id", clustering.nearest_centre(centres, "lat", "lon").alias("cluster")
     )
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_late_messages_stream(spark, sf001, tmp_dir):
+    got = _landed_run(spark, sf001, tmp_dir, change_feed.late_messages)
+    _, want = duckdb_rows(reference_sql("stream_late_changes"), sf001)
+    assert_same_rows(normalise(got.collect()), normalise(want))
