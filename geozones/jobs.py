@@ -536,3 +536,8 @@ def way_length_by_highway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilometres of road per highway value inside each district."""
     _, road, seg = _segments(spark, data_dir)
     return regions_ops.road_km_by_highway(seg, road, tables.read_regions(spark, data_dir))
+
+
+def cell_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node edits per zoom-12 cell over the feed beside each cell's signal count."""
+    return changes.cell_change_activity(_changes(spark, data_dir), signal_points(spark, data_dir), 12)
