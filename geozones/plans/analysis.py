@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geozones.operators import cells, documents, zones
-from geozones.operators.clustering import assign_clusters, fit_centers
 from geozones.sources import extracts, schemas
 
 
