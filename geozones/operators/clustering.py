@@ -35,6 +35,8 @@ from geozones.functions.geo import UNITS_PER_DEGREE, to_units
 
 # Largest centre table (groups x k) that is broadcast to the points.
 MAX_BROADCAST_CENTRES = 200_000
+# Largest number of centres (groups x k) passed to a pass as one literal map.
+MAX_LITERAL_CENTRES = 20_000
 _GROUP = "_g"
 
 CENTRES_SCHEMA = T.StructType(
@@ -67,6 +69,23 @@ def _double_sql(x: float) -> str:
     return f"{float(x)!r}D"
 
 
+def _array_sql(centres: list[tuple[float, float]]) -> str:
+    """SQL text of the centre array literal."""
+    items = ", ".join(
+        f"named_struct('id', {i}, 'u', {_double_sql(cu)}, 'v', {_double_sql(cv)})" for i, (cu, cv) in enumerate(centres)
+    )
+    return f"array({items})"
+
+
+def _key_sql(value) -> str:
+    """SQL literal of a group value (string or integer)."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, bool) or not isinstance(value, int):
+        raise TypeError(f"group values must be strings or integers, got {value!r}")
+    return str(value)
+
+
 def _centre_array(centres: list[tuple[float, float]]) -> Column:
     """Centres as one array-of-struct literal, built JVM-side from one SQL expression.
 
@@ -148,12 +167,14 @@ class _Fitter:
     def _with_nearest(self, centres: dict, active: set) -> DataFrame:
         if self.single:
             g = self.groups[0]
-            items = ", ".join(
-                f"named_struct('id', {i}, 'u', {_double_sql(cu)}, 'v', {_double_sql(cv)})"
-                for i, (cu, cv) in enumerate(centres[g])
-            )
-            return self.wp.selectExpr("*", _NEAREST_SQL.format(cs=f"array({items})") + " AS _near")
+            return self.wp.selectExpr("*", _NEAREST_SQL.format(cs=_array_sql(centres[g])) + " AS _near")
         total = sum(len(centres[g]) for g in active)
+        if total <= MAX_LITERAL_CENTRES:
+            entries = ", ".join(f"{_key_sql(g)}, {_array_sql(centres[g])}" for g in sorted(active, key=str))
+            cs = f"element_at(map({entries}), {_GROUP})"
+            return self.wp.where(F.col(_GROUP).isin(list(active))).selectExpr(
+                "*", _NEAREST_SQL.format(cs=cs) + " AS _near"
+            )
         rows = [(g, [(i, float(cu), float(cv)) for i, (cu, cv) in enumerate(centres[g])]) for g in active]
         gtype = self.wp.schema[_GROUP].dataType
         centre = T.StructType(
