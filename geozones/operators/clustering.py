@@ -158,10 +158,13 @@ class _Fitter:
     # Candidates returned per farthest-first pass, shared among the active groups.
     TOP_CANDIDATES = 2048
 
-    def __init__(self, wp: DataFrame):
+    def __init__(self, wp: DataFrame, grouped: bool = True):
         self.wp = wp
         self.spark: SparkSession = wp.sparkSession
-        self.groups = [r[0] for r in wp.select(_GROUP).distinct().collect()]
+        if grouped:
+            self.groups = [r[0] for r in wp.select(_GROUP).distinct().collect()]
+        else:
+            self.groups = [0] if not wp.isEmpty() else []
         self.single = len(self.groups) == 1
 
     def _with_nearest(self, centres: dict, active: set) -> DataFrame:
@@ -311,7 +314,7 @@ def fit_centers_by_group(
     spark = points.sparkSession
     wp = _materialise(_weighted_units(points, lat, lon, group))
     try:
-        fitter = _Fitter(wp)
+        fitter = _Fitter(wp, grouped=group is not None)
         if not fitter.groups:
             centres = {}
         else:
@@ -416,7 +419,7 @@ def fit_centers_scalable(
     start = [(float(c[0]) * UNITS_PER_DEGREE, float(c[1]) * UNITS_PER_DEGREE) for c in model.clusterCenters()]
     wp = _materialise(_weighted_units(clean, lat, lon, None))
     try:
-        fitter = _Fitter(wp)
+        fitter = _Fitter(wp, grouped=False)
         centres = fitter.lloyd({fitter.groups[0]: start}, max_iter, tol_units=tol_degrees * UNITS_PER_DEGREE)
     finally:
         wp.unpersist()
