@@ -111,3 +111,26 @@ def test_write_snapshots_round_trip(spark, tmp_dir):
     assert sorted(key(r) for r in back.collect()) == expected
     sinks.write_snapshots(exploded.where(F.col("doc_id") == 2), tmp_dir, ["doc_id", "pos"], max_elements=3)
     assert sinks.flatten_snapshots(sinks.read_snapshots(spark, tmp_dir)).count() == 1
+
+
+def test_write_results_rerun_replaces(spark, tmp_dir):
+    a = spark.range(5).withColumnRenamed("id", "x")
+    b = spark.range(3).withColumnRenamed("id", "x")
+    first = {r.table_name: r.n_rows for r in sinks.write_results(spark, {"t": a, "u": b}, tmp_dir).collect()}
+    second = {r.table_name: r.n_rows for r in sinks.write_results(spark, {"t": b, "u": b}, tmp_dir).collect()}
+    assert first == {"t": 5, "u": 3} and second == {"t": 3, "u": 3}
+    assert spark.read.parquet(f"{tmp_dir}/t").count() == 3
+
+
+def test_ingest_rerun_lands_same_set(spark, sf0001, tmp_dir):
+    from geozones.plans.ingest import ingest_signals
+
+    args = (spark, "R00", f"{sf0001}/osm_elements.parquet", f"{sf0001}/regions.parquet", tmp_dir)
+
+    def landed():
+        return sorted((r.element_id, r.lat, r.lon, tuple(sorted(r.tags.items()))) for r in ingest_signals(*args).collect())
+
+    once = landed()
+    assert once and landed() == once
+    lines = spark.read.text(f"{tmp_dir}/R00").collect()
+    assert all(len(json.loads(r.value)["elements"]) <= 10_000 for r in lines)
