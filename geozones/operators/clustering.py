@@ -288,14 +288,13 @@ def fit_centers(
 
 
 def _materialise(wp: DataFrame) -> DataFrame:
-    """Cut the lineage of the weighted points (reliable checkpoint) and cache them.
+    """Cache the weighted positions for the passes.
 
-    Every pass then plans against a short plan, and a lost executor re-reads the
-    checkpoint instead of recomputing the points from the raw input.
+    Their lineage is one aggregate over the points; callers whose points come
+    from a long computation write those points to the shared folder first (see
+    geozones.session.materialise), so a lost cache block is rebuilt cheaply.
     """
-    from geozones.session import materialise
-
-    return materialise(wp).persist(StorageLevel.MEMORY_AND_DISK)
+    return wp.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_centers_by_group(

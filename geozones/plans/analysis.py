@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geozones.operators import cells, documents, zones
+from geozones.session import materialise
 from geozones.sources import extracts, schemas
 
 
@@ -66,13 +67,10 @@ def run_danger_zones(
         extracts.quarantined_docs(classified, with_body=True).write.mode("overwrite").parquet(
             os.path.join(out_path, "quarantine")
         )
-        points = analysis_points(extracts.readable_docs(classified)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tables = danger_zone_tables(points, k, q, max_iter)
-            for name in ("labelled", "centres", "danger", "heat_cells", "markers"):
-                tables[name].write.mode("overwrite").parquet(os.path.join(out_path, name))
-        finally:
-            points.unpersist()
+        points = materialise(analysis_points(extracts.readable_docs(classified)))
+        tables = danger_zone_tables(points, k, q, max_iter)
+        for name in ("labelled", "centres", "danger", "heat_cells", "markers"):
+            tables[name].write.mode("overwrite").parquet(os.path.join(out_path, name))
     finally:
         classified.unpersist()
     return spark.read.parquet(os.path.join(out_path, "danger"))
