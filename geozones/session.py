@@ -44,5 +44,13 @@ def materialise(df):
     shuffled once, later plans stay short, and a lost executor re-reads the copy
     instead of recomputing it from the raw tables.
     """
+    from pyspark import StorageLevel
+
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached while it is written, so the checkpoint copies computed rows instead
+    # of computing the input a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
