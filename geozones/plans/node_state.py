@@ -64,16 +64,18 @@ def _write_buckets(df: DataFrame, path: str, dynamic: bool = False) -> None:
 def initialise(spark: SparkSession, elements: DataFrame, table: str, buckets: int | None = None) -> None:
     """Load the bulk node state once; a table that is already complete is left as is.
 
-    The bucket count follows the bulk size unless given, and is recorded with the
-    table so every later upsert hashes the same way.
+    The bucket count follows the number of bulk node rows (an upper bound of the
+    nodes kept) unless given, and is recorded with the table so every later
+    upsert hashes the same way.
     """
     state = _state_path(table)
     if _exists(spark, os.path.join(state, "_SUCCESS")):
         return
-    resolved = resolve_state(bulk_candidates(elements))
+    candidates = bulk_candidates(elements)
     if buckets is None:
-        rows = resolved.count()
+        rows = candidates.count()
         buckets = max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+    resolved = resolve_state(candidates)
     spark.createDataFrame([(int(buckets),)], "n_buckets int").write.mode("overwrite").parquet(_meta_path(table))
     _write_buckets(resolved.withColumn(_BUCKET, _bucket(buckets)), state)
 
