@@ -68,3 +68,57 @@ def test_late_messages_stream(spark, sf001, tmp_dir):
     got = _landed_run(spark, sf001, tmp_dir, change_feed.late_messages)
     _, want = duckdb_rows(reference_sql("stream_late_changes"), sf001)
     assert_same_rows(normalise(got.collect()), normalise(want))
+
+
+def _land_in_chunks(df, arrival, landing, chunks=4):
+    key = F.unix_micros(F.col(arrival))
+    cuts = [None] + df.select(key.alias("k")).approxQuantile("k", [i / chunks for i in range(1, chunks)], 0.0) + [None]
+    parts = []
+    for lo, hi in zip(cuts[:-1], cuts[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (key > F.lit(lo))
+        if hi is not None:
+            cond = cond & (key <= F.lit(hi))
+        parts.append(df.where(cond))
+    return [lambda p=p: p.coalesce(1).write.mode("append").parquet(landing) for p in parts]
+
+
+def test_document_stream_restart_equals_batch(spark, sf001, tmp_dir):
+    from geozones.sources import extracts
+    from geozones.streaming import documents
+
+    landing, out, ckpt = (os.path.join(tmp_dir, p) for p in ("landing", "out", "ckpt"))
+    raw = tables.read_extract_docs_table(spark, sf001)
+    writers = _land_in_chunks(raw, "fetched_at", landing)
+    for w in writers[:2]:
+        w()
+    documents.start_document_stream(spark, landing, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    for w in writers[2:]:
+        w()
+    documents.start_document_stream(spark, landing, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = documents.read_parsed(spark, out)
+    assert got.count() == got.select("doc_id").distinct().count()
+    want = extracts.read_extract_docs(raw)
+    assert sorted(r.doc_id for r in got.collect()) == sorted(r.doc_id for r in want.collect())
+    q_got = sorted((r.doc_id, r.reason) for r in documents.read_quarantine(spark, out).collect())
+    q_want = sorted((r.doc_id, r.reason) for r in extracts.quarantine_extract_docs(raw).collect())
+    assert q_got == q_want
+
+
+def test_node_stream_restart_equals_batch(spark, sf001, tmp_dir):
+    from geozones.operators.changes import apply_changes
+    from geozones.plans.node_state import read_live
+    from geozones.streaming.node_state import start_node_state_stream
+
+    landing, table, ckpt = (os.path.join(tmp_dir, p) for p in ("landing", "table", "ckpt"))
+    bulk = tables.read_osm_elements(spark, sf001)
+    feed = tables.read_node_changes(spark, sf001)
+    writers = _land_in_chunks(feed, "received_at", landing)
+    for w in writers[:2]:
+        w()
+    start_node_state_stream(spark, bulk, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    for w in writers[2:]:
+        w()
+    start_node_state_stream(spark, bulk, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(normalise(read_live(spark, table).collect()), normalise(apply_changes(bulk, feed).collect()))
