@@ -105,17 +105,9 @@ _NEAREST_SQL = (
 )
 
 
-def _nearest_in(cs: Column | str) -> Column:
-    """struct(d, id) of the nearest centre; ties to the lower id.
-
-    `cs` is a column name holding the centre array, or a centre-array Column.
-    """
-    if isinstance(cs, str):
-        return F.expr(_NEAREST_SQL.format(cs=cs))
-    u, v = F.col("u"), F.col("v")
-    return F.array_min(
-        F.transform(cs, lambda c: F.struct(_sq(u, v, c["u"], c["v"]).alias("d"), c["id"].alias("id")))
-    )
+def _nearest_in(cs: str) -> Column:
+    """struct(d, id) of the nearest centre in the centre-array column `cs`; ties to the lower id."""
+    return F.expr(_NEAREST_SQL.format(cs=cs))
 
 
 def _sq_py(u: float, v: float, cu: float, cv: float) -> float:

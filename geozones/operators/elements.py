@@ -113,14 +113,6 @@ def signal_points(elements: DataFrame) -> DataFrame:
     )
 
 
-def current_nodes(elements: DataFrame, valid_only: bool = False) -> DataFrame:
-    """Current nodes (type exactly 'node'): element_id, lat, lon."""
-    nodes = latest_elements(elements.where(F.col("element_type") == "node"), ["version", "lat", "lon"])
-    if valid_only:
-        nodes = nodes.where(valid_position("lat", "lon"))
-    return nodes.select("element_id", "lat", "lon")
-
-
 def clean_coordinates(nodes: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Rows whose position is a possible WGS84 position; repeats stay."""
     return nodes.where(valid_position(lat, lon))
