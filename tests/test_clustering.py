@@ -142,3 +142,16 @@ def test_hot_position_holding_a_third_of_rows(spark):
     assert got == fit_brute_force(pts, 10, 300)
     labelled = clustering.assign_clusters(df, clustering.fit_centers(df, 10, 300))
     assert zones.cluster_sizes(labelled).agg(F.sum("size")).first()[0] == 600
+
+
+@pytest.mark.parametrize("literal_limit", [0, 20_000])
+def test_grouped_fit_both_centre_paths(spark, monkeypatch, literal_limit):
+    monkeypatch.setattr(clustering, "MAX_LITERAL_CENTRES", literal_limit)
+    rnd = random.Random(13)
+    groups = {g: [(round(40 + rnd.random(), 7), round(-4 + rnd.random(), 7)) for _ in range(80)] for g in ("a", "b'c")}
+    rows = [(g, i, a, b) for g, pts in groups.items() for i, (a, b) in enumerate(pts)]
+    df = spark.createDataFrame(rows, "g string, element_id long, latitude double, longitude double")
+    out = clustering.fit_centers_by_group(df, "g", 6, 300).collect()
+    for g, pts in groups.items():
+        got = sorted((r.cluster, r.latitude, r.longitude) for r in out if r.g == g)
+        assert got == fit_brute_force(pts, 6, 300)
