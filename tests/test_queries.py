@@ -153,3 +153,37 @@ def test_segments_from_member_lists_match_member_join(spark, sf001):
     a = sorted(tuple(r) for r in roads.road_segments(current).collect())
     b = sorted(tuple(r) for r in roads.way_segments(roads.way_members(current), roads.road_ways(current)).collect())
     assert a == b and a
+
+
+def test_sampled_fit_labels_every_point(spark, sf001):
+    out = jobs.sampled_fit_centers(spark, sf001).collect()
+    ids = {r.element_id for r in jobs.signal_points(spark, sf001).collect()}
+    assert {r.element_id for r in out} == ids and len(out) == len(ids)
+    assert all(r.cluster is not None and 0 <= r.cluster < 20 for r in out)
+
+
+def test_changes_per_cluster_counts_every_message(spark, sf001):
+    from geozones.operators.changes import created_or_modified_nodes, distinct_messages
+
+    rows = jobs.changes_per_cluster(spark, sf001).collect()
+    assert sorted(r.cluster for r in rows) == list(range(20))
+    msgs = created_or_modified_nodes(distinct_messages(spark.read.parquet(f"{sf001}/node_changes.parquet")))
+    by_action = {r.action: r["count"] for r in msgs.groupBy("action").count().collect()}
+    assert sum(r.n_create for r in rows) == by_action.get("create", 0)
+    assert sum(r.n_modify for r in rows) == by_action.get("modify", 0)
+
+
+def test_incremental_zones_match_brute_force(spark, sf001):
+    pts = jobs._incremental_points(spark, sf001).collect()
+    flags, _ = _flag([(r.latitude, r.longitude) for r in pts])
+    want = sorted((pts[i].element_id, pts[i].latitude, pts[i].longitude, c) for i, c in flags.items())
+    got = sorted(tuple(r) for r in jobs.incremental_danger_zones(spark, sf001).collect())
+    assert got == want
+
+
+def test_drift_flags_match_both_sides(spark, sf001):
+    before = {r.element_id for r in jobs.danger_points(spark, sf001).collect()}
+    after = {r.element_id for r in jobs.incremental_danger_zones(spark, sf001).collect()}
+    rows = jobs.danger_zone_drift(spark, sf001).collect()
+    assert {r.element_id for r in rows} == before | after
+    assert all(r.before == (r.element_id in before) and r.after == (r.element_id in after) for r in rows)
