@@ -187,3 +187,30 @@ def test_drift_flags_match_both_sides(spark, sf001):
     rows = jobs.danger_zone_drift(spark, sf001).collect()
     assert {r.element_id for r in rows} == before | after
     assert all(r.before == (r.element_id in before) and r.after == (r.element_id in after) for r in rows)
+
+
+def test_document_flattening_chain(spark, sf001):
+    docs = jobs.read_extract_docs(spark, sf001).collect()
+    entries = [e for d in docs for e in d.elements]
+    assert jobs.explode_elements(spark, sf001).count() == len(entries)
+    nodes = [e for e in entries if e.type == "node"]
+    assert jobs.project_nodes(spark, sf001).count() == len(nodes)
+    assert sorted(
+        (r.latitude, r.longitude) for r in jobs.select_coordinates(spark, sf001).collect() if r.latitude is not None
+    ) == sorted((e.lat, e.lon) for e in nodes if e.lat is not None)
+    current = jobs.current_raw_objects(spark, sf001).collect()
+    assert len(current) == len({d.object_path for d in docs})
+    latest = {}
+    for d in docs:
+        key = (d.fetched_at, d.doc_id)
+        if d.object_path not in latest or key > latest[d.object_path][0]:
+            latest[d.object_path] = (key, d)
+    assert {(r.object_path, r.doc_id, r.n_elements) for r in current} == {
+        (p, v[1].doc_id, len(v[1].elements)) for p, v in latest.items()
+    }
+
+    def key(e):
+        return (e.type, e.id, e.lat, e.lon, tuple(e.nodes or ()), tuple(sorted((e.tags or {}).items())))
+
+    want = sorted(key(e) for _, d in latest.values() for e in d.elements)
+    assert sorted(key(r) for r in jobs.write_snapshots(spark, sf001).collect()) == want
