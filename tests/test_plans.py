@@ -7,6 +7,7 @@ from geozones.operators import clustering, zones
 
 
 def _plan(df, capsys) -> str:
+    df.sparkSession.catalog.clearCache()
     df.explain(mode="formatted")
     return capsys.readouterr().out
 
