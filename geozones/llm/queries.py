@@ -15,6 +15,7 @@ from geozones.llm import (
     minhash_dedup,
     ngram_model,
     piece_encoding,
+    repeated_spans as spans,
     secret_scan,
     web_archive,
 )
@@ -82,6 +83,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash_dedup.group_near_copies(_documents(spark, data_dir), words=3, similarity=0.85).drop(*KEY)
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that occur more than once."""
+    return spans.remove_repeated(_documents(spark, data_dir))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal texts and the document of each that stays."""
     return exact_dedup.group_exact_copies(_documents(spark, data_dir)).drop(*KEY)

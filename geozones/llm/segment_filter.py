@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geozones.llm.text_arrays import mix
 
@@ -46,3 +49,26 @@ class SegmentFilter:
             place = self._places(hashes, probe)
             found &= (self.data[start + (place >> 3)] >> (place & 7).astype(np.uint8)) & 1 == 1
         return found
+
+
+def build_filter(hashes: DataFrame, most_bytes: int = 1 << 26, bucket_bits: int = 6) -> SegmentFilter:
+    """The filter of all values of the one 64-bit column of `hashes`.
+
+    Segments are filled where their hashes are; the driver lays them together, at most
+    `most_bytes`.  Beyond that size more absent values seem present, and none is lost.
+    """
+    (name,) = hashes.columns
+    segment = max(64, -(-hashes.count() * BITS_PER_ENTRY // (8 << bucket_bits)) * 17 // 16)
+    full = SegmentFilter(bucket_bits, min(segment, most_bytes >> bucket_bits))
+    empty = SegmentFilter(bucket_bits, full.segment_bytes, np.zeros(0, np.uint8))
+
+    def fill(table: pa.Table) -> pa.Table:
+        values = table["hash"].to_numpy().view(np.uint64)
+        return pa.table({"bucket": table["bucket"][:1], "segment": pa.array([empty.fill_segment(values)], pa.binary())})
+
+    bucket = F.shiftrightunsigned(F.col(name), 64 - bucket_bits).cast("int")
+    parts = hashes.select(bucket.alias("bucket"), F.col(name).alias("hash")).groupBy("bucket")
+    for row in parts.applyInArrow(fill, "bucket int, segment binary").collect():
+        start = row["bucket"] * full.segment_bytes
+        full.data[start : start + full.segment_bytes] = np.frombuffer(row["segment"], np.uint8)
+    return full
