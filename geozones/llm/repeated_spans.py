@@ -122,9 +122,12 @@ def _make_tickets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(row, first, last) of ranges that repeat as a whole, and tickets of those to look into.
 
-    A core is open if it has several names and one of them occurs once.  One range of each
-    of its names goes on, since equal ones hold equal strings.
+    Most cores occur once and are dropped before anything is written.  A core is open if it
+    has several names and one of them occurs once.  One range of each of its names goes on,
+    since equal ones hold equal strings.
     """
+    shared = ranges.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    ranges = materialise(ranges.join(shared, "core"))
     names = materialise(
         ranges.groupBy("core", "name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("one"))
     )
@@ -143,7 +146,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     found, filters = [], []
     for level in range(3):
-        ranges = materialise(texts.select("row", "text").mapInArrow(_level(length, filters), _ROWS))
+        ranges = texts.select("row", "text").mapInArrow(_level(length, list(filters)), _ROWS)
         repeated, tickets = _settle(ranges)
         found.append(repeated)
         if level < 2:
