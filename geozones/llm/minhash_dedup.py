@@ -131,19 +131,24 @@ def _confirm(percent: int):
 
 
 def _candidate_buckets(classes: DataFrame) -> DataFrame:
-    """bucket, node, weight: buckets with two texts or more; weight is the size of all buckets a text is in."""
-    held = classes.select("node", F.explode("bands").alias("bucket"))
+    """bucket, node, n_shingles, weight: buckets with two texts or more; weight is the size of all buckets a text is in."""
+    held = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = held.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = materialise(held.join(shared, "bucket"))
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
     return materialise(members.drop("n").join(weights, "node"))
 
 
-def confirmed_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """hub, node: links between different shingle sets of at least `percent` similarity.
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("hub").alias("u"), F.col("node").alias("v")))
 
-    A text that resembles its bucket's hub too little meets the next hub among
-    those left over, until a turn brings no new link.
+
+def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """node, component: the groups that links of at least `percent` similarity make of different shingle sets.
+
+    Each turn compares the hub of every bucket with those members that are not in its
+    group yet.  Hubs then leave, and buckets whose other members have all met in one group
+    are done.  It ends when a turn brings no new link.
     """
     left = _candidate_buckets(classes)
     chosen = left.select("node").distinct().join(classes.select("node", *KEY), "node")
@@ -153,23 +158,40 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, words: int, percent: in
         .mapInArrow(_sets(words), "node binary, set binary")
         .dropDuplicates(["node"])
     )
-    links = None
+    hub_sets = sets.select(F.col("node").alias("hub"), F.col("set").alias("hub_set"))
+    left, links, groups = left.withColumn("component", F.col("node")), None, None
     while True:
-        hubs = left.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
-        stars = left.join(hubs, "bucket").where("node <> hub")
-        pairs = stars.select("hub", "node").distinct()
-        hub_sets = sets.select(F.col("node").alias("hub"), F.col("set").alias("hub_set"))
+        top = F.max(F.struct("weight", "node", "n_shingles", "component"))
+        hubs = materialise(left.groupBy("bucket").agg(top.alias("top")))
+        stars = left.join(hubs, "bucket").where("node <> top.node")
+        smaller, larger = F.least("n_shingles", "top.n_shingles"), F.greatest("n_shingles", "top.n_shingles")
+        pairs = (
+            stars.where((F.col("component") != F.col("top.component")) & (100 * smaller >= percent * larger))
+            .select(F.col("top.node").alias("hub"), "node")
+            .distinct()
+        )
         found = materialise(
             pairs.join(sets, "node").join(hub_sets, "hub").mapInArrow(_confirm(percent), "hub binary, node binary")
         )
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
-            return links
-        rest = stars.join(found, ["hub", "node"], "left_anti").select("bucket", "node", "weight")
-        several = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-        left = materialise(rest.join(several, "bucket"))
+            return groups if groups is not None else _components(links)
+        groups = materialise(_components(links))
+        rest = (
+            stars.drop("top", "component")
+            .join(groups, "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+        )
+        rest = materialise(rest)
+        apart = (
+            rest.groupBy("bucket")
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low <> high")
+            .select("bucket")
+        )
+        left = materialise(rest.join(apart, "bucket"))
         if left.isEmpty():
-            return links
+            return groups
 
 
 def group_near_copies(
@@ -196,11 +218,10 @@ def group_near_copies(
     classes = materialise(
         signed.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min(F.struct(*KEY)).alias("k"), F.first("bands").alias("bands"))
-        .select("node", "k.*", "bands")
+        .agg(F.min(F.struct(*KEY)).alias("k"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
+        .select("node", "k.*", "bands", "n_shingles")
     )
-    links = confirmed_links(docs, classes, words, round(100 * similarity))
-    components = connected_components(links.select(F.col("hub").alias("u"), F.col("node").alias("v")))
+    components = linked_groups(docs, classes, words, round(100 * similarity))
     ids = docs.select(F.col("id"), *row_key("id", "text")).distinct()
     rows = (
         signed.drop("bands")
