@@ -24,7 +24,7 @@ from geozones.session import materialise
 #: The filter stays below this size: if all n-grams seen twice need more, rarer ones are left out.
 FILTER_BYTES = 1 << 26
 #: So many of the most frequent words are looked up on the workers, the others by a join.
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 16
 #: Token occurrences per bucket when n-grams are counted.
 _BUCKET_TOKENS = 1 << 21
 _U = np.uint64
@@ -268,10 +268,10 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     counts the tokens that occur in the training texts.  Null texts are empty.
     """
     sc = docs.sparkSession.sparkContext
-    top = model.words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
+    top = model.words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    words = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    common = sc.broadcast((words[order], np.log10(top["n"].to_numpy(np.float64)[order] + 1)))
+    common = sc.broadcast((words[order], np.log10(top["n"].to_numpy()[order] + 1)))
     held = model.filter
     shared = sc.broadcast(NgramModel(None, model.n_tokens, model.n_words, model.known_share, model.least_level, held))
     text = F.coalesce(F.col(text_col), F.lit(""))
