@@ -123,19 +123,23 @@ def _extend_from_candidates(cands: list, limit: int, centres: list, k: int) -> b
     `cands` holds the `limit` points farthest from their nearest centre, as
     [distance, u, v].  Adding a centre only lowers distances, so while the best
     updated candidate is strictly farther than the last candidate's old distance
-    no point outside the list can beat it, and the step is exact.  Returns True
+    no point outside the list can beat it, and the step is exact.  The first
+    candidate is the farthest point itself, ties included, so every pass adds at
+    least one centre.  Returns True
     when the group is finished (k centres, or no point left away from a centre).
     """
     complete = len(cands) < limit
     bound = min((c[0] for c in cands), default=0.0)
+    proven = True
     while True:
         if not cands:
             return True
         best = max(cands, key=lambda c: (c[0], -c[1], -c[2]))
         if best[0] == 0:
             return True
-        if not complete and not best[0] > bound:
+        if not (complete or proven or best[0] > bound):
             return False
+        proven = False
         cu, cv = best[1], best[2]
         centres.append((cu, cv))
         if len(centres) >= k:
@@ -149,6 +153,8 @@ class _Fitter:
 
     # Candidates returned per farthest-first pass, shared among the active groups.
     TOP_CANDIDATES = 2048
+    # Spark cuts a ranked group within each partition, before its shuffle, up to this rank.
+    MOST_RANKS = 1000
 
     def __init__(self, wp: DataFrame, grouped: bool = True):
         self.wp = wp
@@ -196,7 +202,7 @@ class _Fitter:
                 limit = self.TOP_CANDIDATES
                 top = scored.orderBy(*order).limit(limit)
             else:
-                limit = max(64, self.TOP_CANDIDATES // len(active))
+                limit = min(self.MOST_RANKS, max(64, self.TOP_CANDIDATES // len(active)))
                 rank = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order))
                 top = scored.withColumn("_r", rank).where(F.col("_r") <= limit).drop("_r")
             cands: dict = {g: [] for g in active}

@@ -4,10 +4,11 @@ The table lives in a folder of Parquet files partitioned by a hash bucket of
 element_id and holds the winning candidate of every node seen so far, deletes
 included, so that a late lower-version message can never resurrect a deleted
 node.  An upsert reads only the buckets the new messages touch, resolves the
-winners, writes them to a staging folder named after the batch, then replaces
-just those buckets.  Re-running a batch (after a failure, or a replayed message)
-changes nothing, because the winner rule is idempotent; a batch whose staging
-copy is complete is published again from that copy instead of being recomputed.
+winners, writes them to a staging folder, then replaces just those buckets.  The
+folder is named after the batch number and the messages themselves, so another
+feed that counts its batches from 0 again has folders of its own.  A batch that
+stopped while it was published is published again from its staging copy; one that
+was published in full is in the table already and is never copied over newer rows.
 """
 
 from __future__ import annotations
@@ -84,10 +85,20 @@ def _bucket_count(spark: SparkSession, table: str) -> int:
     return int(spark.read.parquet(_meta_path(table)).first()["n_buckets"])
 
 
+def _fingerprint(changes: DataFrame) -> str:
+    """Tells batches of different messages apart, whatever the order of their rows."""
+    columns = [c for c, kind in changes.dtypes if not kind.startswith("map")]
+    row = changes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), F.lit(0))).first()
+    return f"{row[0]}_{row[1]}"
+
+
 def upsert(spark: SparkSession, changes: DataFrame, table: str, batch_id: int) -> None:
     """Apply change messages to the table; safe to repeat for the same batch_id."""
     state = _state_path(table)
-    staging = os.path.join(table, "staging", f"batch={batch_id}")
+    staging = os.path.join(table, "staging", f"batch={batch_id}", _fingerprint(changes))
+    published = os.path.join(table, "published", f"batch={batch_id}", os.path.basename(staging))
+    if _exists(spark, os.path.join(published, "_SUCCESS")):
+        return
     buckets = _bucket_count(spark, table)
     if not _exists(spark, os.path.join(staging, "_SUCCESS")):
         cands = change_candidates(changes).withColumn(_BUCKET, _bucket(buckets))
@@ -98,6 +109,7 @@ def upsert(spark: SparkSession, changes: DataFrame, table: str, batch_id: int) -
         merged = resolve_state(current.unionByName(cands.drop(_BUCKET)))
         _write_buckets(merged.withColumn(_BUCKET, _bucket(buckets)), staging)
     _write_buckets(spark.read.parquet(staging), state, dynamic=True)
+    spark.range(1).write.mode("overwrite").parquet(published)
 
 
 def read_live(spark: SparkSession, table: str) -> DataFrame:

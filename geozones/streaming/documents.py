@@ -1,8 +1,8 @@
 """Parse raw landed documents continuously, with a quarantine sink.
 
-The landing table is read as a stream in landing order.  Copies landed under one
-doc_id share their fetched_at, so de-duplicating on (doc_id, fetched_at) under a
-fetched_at watermark keeps state bounded.  Each micro-batch is parsed with the
+The landing table is read as a stream.  The ids of all documents seen are kept as
+stream state, so a copy is dropped and a document that lands late is not, however
+late either comes.  Each micro-batch is parsed with the
 batch reader and written to `parsed/batch_id=N` and `quarantine/batch_id=N` in
 overwrite mode: a batch replayed after a restart replaces its own output, so no
 doc_id is written twice.
@@ -18,8 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from geozones.sources import extracts
 from geozones.sources.schemas import EXTRACT_DOCS
 
-LANDING_DISORDER = "1 day"
-
 
 def read_landing_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(EXTRACT_DOCS)
@@ -48,11 +46,7 @@ def start_document_stream(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Process every landed file available now, then stop; rerun to resume."""
-    stream = (
-        read_landing_stream(spark, source_dir, max_files_per_trigger)
-        .withWatermark("fetched_at", LANDING_DISORDER)
-        .dropDuplicates(["doc_id", "fetched_at"])
-    )
+    stream = read_landing_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["doc_id"])
     return (
         stream.writeStream.foreachBatch(_write_batch(out_dir))
         .option("checkpointLocation", checkpoint_dir)

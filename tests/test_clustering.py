@@ -155,3 +155,12 @@ def test_grouped_fit_both_centre_paths(spark, monkeypatch, literal_limit):
     for g, pts in groups.items():
         got = sorted((r.cluster, r.latitude, r.longitude) for r in out if r.g == g)
         assert got == fit_brute_force(pts, 6, 300)
+
+
+def test_start_on_a_grid_with_many_equal_distances():
+    from geozones.operators.clustering import _extend_from_candidates
+
+    centres = [(0, 0)]
+    ties = [[25.0, 3, 4], [25.0, 4, 3], [25.0, 5, 0]]
+    assert not _extend_from_candidates(ties, 3, centres, 10)
+    assert centres == [(0, 0), (3, 4)]

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from geozones.operators import clustering, elements
 from geozones.sources import tables
+from geozones.sources.schemas import NODE_CHANGES
 from geozones.sql import reference_sql
 from geozones.streaming import change_feed
 from tests.compare import assert_same_rows, duckdb_rows, normalise
+from tests.conftest import data_root
 
 
-def _landed_run(spark, data_dir, work, build, chunks=4):
+def _landed_run(spark, data_dir, work, build, chunks=4, order=None):
     landing, sink, ckpt = (os.path.join(work, p) for p in ("landing", "sink", "checkpoint"))
     feed = tables.read_node_changes(spark, data_dir)
     key = F.unix_micros("received_at")
@@ -31,24 +34,53 @@ def _landed_run(spark, data_dir, work, build, chunks=4):
         stream = change_feed.read_change_stream(spark, landing, max_files_per_trigger=1)
         change_feed.start_to_files(build(stream), sink, ckpt).awaitTermination()
 
+    parts = [parts[k] for k in order or range(chunks)]
     for p in parts[:2]:
         p.coalesce(1).write.mode("append").parquet(landing)
     run()
     for p in parts[2:]:
         p.coalesce(1).write.mode("append").parquet(landing)
     run()
+    change_feed.close_feed(spark, landing)
+    run()
     return spark.read.parquet(sink)
 
 
-def test_hourly_change_counts(spark, sf001, tmp_dir):
-    got = _landed_run(spark, sf001, tmp_dir, change_feed.hourly_change_counts)
-    _, want = duckdb_rows(reference_sql("stream_change_counts"), sf001)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_hourly_change_counts(spark, scale, tmp_dir):
+    data_dir = os.path.join(data_root(), scale)
+    got = _landed_run(spark, data_dir, tmp_dir, change_feed.hourly_change_counts)
+    _, want = duckdb_rows(reference_sql("stream_change_counts"), data_dir)
+    assert_same_rows(normalise(got.collect()), normalise(want))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_hourly_signal_cells(spark, scale, tmp_dir):
+    data_dir = os.path.join(data_root(), scale)
+    got = _landed_run(spark, data_dir, tmp_dir, lambda s: change_feed.hourly_signal_cells(s, 12))
+    _, want = duckdb_rows(reference_sql("stream_signal_cells"), data_dir)
     assert_same_rows(normalise(got.collect()), normalise(want))
 
 
-def test_hourly_signal_cells(spark, sf001, tmp_dir):
-    got = _landed_run(spark, sf001, tmp_dir, lambda s: change_feed.hourly_signal_cells(s, 12))
-    _, want = duckdb_rows(reference_sql("stream_signal_cells"), sf001)
+def test_messages_within_the_tolerance_count(spark, tmp_dir):
+    # Made up for the test: four edits, landed in files up to two hours out of arrival order.
+    landing, sink, ckpt = (os.path.join(tmp_dir, p) for p in ("landing", "sink", "ckpt"))
+    for seq, arrival in enumerate(["12:00", "12:59", "11:01", "12:30"]):
+        at = F.lit(f"2026-12-05 {arrival}:00").cast("timestamp")
+        values = {"change_seq": F.lit(seq), "action": F.lit("modify"), "edited_at": at, "received_at": at}
+        row = spark.range(1).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in NODE_CHANGES])
+        row.write.mode("append").parquet(landing)
+        stream = change_feed.hourly_change_counts(change_feed.read_change_stream(spark, landing))
+        change_feed.start_to_files(stream, sink, ckpt).awaitTermination()
+    change_feed.close_feed(spark, landing)
+    stream = change_feed.hourly_change_counts(change_feed.read_change_stream(spark, landing))
+    change_feed.start_to_files(stream, sink, ckpt).awaitTermination()
+    assert sorted(r.n_changes for r in spark.read.parquet(sink).collect()) == [1, 3]
+
+
+def test_late_messages_in_any_landing_order(spark, sf0001, tmp_dir):
+    got = _landed_run(spark, sf0001, tmp_dir, change_feed.late_messages, order=[3, 1, 0, 2])
+    _, want = duckdb_rows(reference_sql("stream_late_changes"), sf0001)
     assert_same_rows(normalise(got.collect()), normalise(want))
 
 
@@ -90,7 +122,7 @@ def test_document_stream_restart_equals_batch(spark, sf001, tmp_dir):
 
     landing, out, ckpt = (os.path.join(tmp_dir, p) for p in ("landing", "out", "ckpt"))
     raw = tables.read_extract_docs_table(spark, sf001)
-    writers = _land_in_chunks(raw, "fetched_at", landing)
+    writers = _land_in_chunks(raw, "fetched_at", landing)[::-1]  # the oldest documents land last
     for w in writers[:2]:
         w()
     documents.start_document_stream(spark, landing, out, ckpt, max_files_per_trigger=1).awaitTermination()
