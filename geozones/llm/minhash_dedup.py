@@ -146,9 +146,11 @@ def _components(links: DataFrame) -> DataFrame:
 def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """node, component: the groups that links of at least `percent` similarity make of different shingle sets.
 
-    Each turn compares the hub of every bucket with those members that are not in its
-    group yet.  Hubs then leave, and buckets whose other members have all met in one group
-    are done.  It ends when a turn brings no new link.
+    First every text meets the most typical of all its hubs, which brings large families
+    together at one comparison a text.  Each further turn compares the hub of every bucket
+    with those members that are not in its group yet.  Hubs then leave, and buckets whose
+    other members have all met in one group are done.  It ends when such a turn brings no
+    new link.
     """
     left = _candidate_buckets(classes)
     chosen = left.select("node").distinct().join(classes.select("node", *KEY), "node")
@@ -159,26 +161,26 @@ def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int)
         .dropDuplicates(["node"])
     )
     hub_sets = sets.select(F.col("node").alias("hub"), F.col("set").alias("hub_set"))
-    left, links, groups = left.withColumn("component", F.col("node")), None, None
+    left, links, opening = left.withColumn("component", F.col("node")), None, True
     while True:
         top = F.max(F.struct("weight", "node", "n_shingles", "component"))
         hubs = materialise(left.groupBy("bucket").agg(top.alias("top")))
         stars = left.join(hubs, "bucket").where("node <> top.node")
         smaller, larger = F.least("n_shingles", "top.n_shingles"), F.greatest("n_shingles", "top.n_shingles")
-        pairs = (
-            stars.where((F.col("component") != F.col("top.component")) & (100 * smaller >= percent * larger))
-            .select(F.col("top.node").alias("hub"), "node")
-            .distinct()
-        )
+        pairs = stars.where((F.col("component") != F.col("top.component")) & (100 * smaller >= percent * larger))
+        if opening:
+            pairs = pairs.groupBy("node").agg(F.max("top").alias("top"))
+        pairs = pairs.select(F.col("top.node").alias("hub"), "node").distinct()
         found = materialise(
             pairs.join(sets, "node").join(hub_sets, "hub").mapInArrow(_confirm(percent), "hub binary, node binary")
         )
         links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return groups if groups is not None else _components(links)
+        if found.isEmpty() and not opening:
+            return groups
         groups = materialise(_components(links))
         rest = (
-            stars.drop("top", "component")
+            (left if opening else stars.drop("top"))
+            .drop("component")
             .join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
         )
@@ -189,7 +191,7 @@ def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int)
             .where("low <> high")
             .select("bucket")
         )
-        left = materialise(rest.join(apart, "bucket"))
+        left, opening = materialise(rest.join(apart, "bucket")), False
         if left.isEmpty():
             return groups
 
