@@ -80,14 +80,20 @@ def learn(labelled: DataFrame, text_col: str, lang_col: str, order: Column) -> t
     for lang in languages:
         chosen = usable.where(F.col("lang") == lang).select("lang", "place", "text").orderBy("place").limit(each)
         sample += chosen.mapInArrow(_pack, "lang string, bits binary").collect()
-    rows = np.stack([np.unpackbits(np.frombuffer(r["bits"], np.uint8)) for r in sample]).astype(np.float32)
-    rows /= np.maximum(np.sqrt(rows.sum(1, keepdims=True)), 1)
+    packed = [np.frombuffer(r["bits"], np.uint8) for r in sample]
+
+    def vectors(part: list[np.ndarray]) -> np.ndarray:
+        rows = np.unpackbits(np.stack(part), axis=1).astype(np.float32)
+        return rows / np.maximum(np.sqrt(rows.sum(1, keepdims=True)), 1)
+
     targets = np.array([[r["lang"] == lang for lang in languages] for r in sample], np.float64)
-    chosen = np.random.default_rng(5).permutation(len(rows))[:LANDMARKS]
-    landmarks = rows[chosen]
-    near = (rows @ landmarks.T).astype(np.float64)
+    chosen = np.random.default_rng(5).permutation(len(packed))[:LANDMARKS]
+    landmarks = vectors([packed[k] for k in chosen])
+    # A few texts at a time are unpacked, so that the sample stays small in memory.
+    near = np.concatenate([vectors(packed[k : k + 64]) @ landmarks.T for k in range(0, len(packed), 64)])
+    near = near.astype(np.float64)
     # Regularised least squares in the landmarks' space: (K'K + ridge * n * K_mm) a = K'y.
-    system = near.T @ near + RIDGE * len(rows) * near[chosen] + 1e-6 * len(rows) * np.eye(len(chosen))
+    system = near.T @ near + RIDGE * len(packed) * near[chosen] + 1e-6 * len(packed) * np.eye(len(chosen))
     return languages, (landmarks.T @ np.linalg.solve(system, near.T @ targets)).astype(np.float32)
 
 
