@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from geozones.session import materialise
 
 
+#: Edges per partition between rounds; a small graph is not spread over all shuffle partitions.
+_EDGES_PER_PART = 200_000
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("least"))
 
@@ -20,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Only minima are grouped, so a node with very many neighbours is no hot group.
     Edges never reach the driver; a round is written to the checkpoint folder.
     """
+    parts = 1 + edges.count() // _EDGES_PER_PART
     stars = materialise(
-        edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+        edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().coalesce(parts)
     )
     state = None
     while True:
@@ -32,13 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.col("v").alias("u"), F.least("u", "least").alias("v"))
             .distinct()
         )
-        larger = materialise(larger)
+        larger = materialise(larger.coalesce(parts))
         smaller = larger.join(_smallest_neighbours(larger), "u")
         stars = materialise(
             smaller.where("v <> least")
             .select(F.col("v").alias("u"), F.col("least").alias("v"))
             .unionByName(smaller.select("u", F.col("least").alias("v")))
             .distinct()
+            .coalesce(parts)
         )
         row = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if tuple(row) == state:
