@@ -46,3 +46,15 @@ def materialise(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_table(df):
+    """Write `df` once to the shared folder as Parquet and continue from that table.
+
+    Unlike a checkpoint it runs the last stage only once, later steps read only the columns
+    they need, and Spark knows the table's size when it picks a join.  Row order and
+    partitions are not kept.
+    """
+    path = new_work_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
