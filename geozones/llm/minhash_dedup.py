@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from geozones.llm.row_keys import KEY, row_key, with_rows_of
 from geozones.llm.text_arrays import RangeHasher, mix, text_blocks, word_bounds
 from geozones.operators.components import connected_components
-from geozones.session import materialise
+from geozones.session import write_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Bands of bins.  Texts of similarity 0.8 share a band with a chance of 0.99995.
 BANDS, BAND_BINS = 25, 5
+#: Up to so many pairs of 16-byte names are sent to every task; more are shuffled.
+BROADCAST_ROWS = 200_000
 _BINS = BANDS * BAND_BINS
 _U = np.uint64
 
@@ -125,7 +127,7 @@ def _confirm(percent: int):
                 both = np.sort(np.concatenate([a, b]), kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["hub", "node"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["hub_component", "component"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -134,13 +136,32 @@ def _candidate_buckets(classes: DataFrame) -> DataFrame:
     """bucket, node, n_shingles, weight: buckets with two texts or more; weight is the size of all buckets a text is in."""
     held = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = held.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = materialise(held.join(shared, "bucket"))
+    members = write_table(held.join(shared, "bucket"))
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    return materialise(members.drop("n").join(weights, "node"))
+    return write_table(members.drop("n").join(weights, "node"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.select(F.col("hub").alias("u"), F.col("node").alias("v")))
+def _bounded(rows: DataFrame) -> DataFrame:
+    """`rows` with a broadcast hint if they are few enough to go to every task."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """hub_component, component of those (hub, node) pairs whose full sets are similar; only their sets are moved."""
+    pairs = _bounded(write_table(pairs))
+    hubs = _bounded(pairs.select(F.col("hub").alias("node")).distinct())
+    hub_sets = sets.join(hubs, "node", "left_semi").select(F.col("node").alias("hub"), F.col("set").alias("hub_set"))
+    return (
+        pairs.join(sets, "node")
+        .join(hub_sets, "hub")
+        .select("hub_component", "component", "hub_set", "set")
+        .mapInArrow(_confirm(percent), "hub_component binary, component binary")
+    )
+
+
+def _regroup(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """`rows` with every merged component under its new name."""
+    return rows.join(merged, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
 
 
 def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -148,50 +169,44 @@ def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int)
 
     First every text meets the most typical of all its hubs, which brings large families
     together at one comparison a text.  Each further turn compares the hub of every bucket
-    with those members that are not in its group yet.  Hubs then leave, and buckets whose
-    other members have all met in one group are done.  It ends when such a turn brings no
-    new link.
+    with those members that are not in its group yet, and merges the groups it links.  Hubs
+    then leave, and buckets whose other members have all met in one group are done.  It ends
+    when such a turn brings no new link.
     """
     left = _candidate_buckets(classes)
     chosen = left.select("node").distinct().join(classes.select("node", *KEY), "node")
-    sets = materialise(
+    sets = write_table(
         with_rows_of(docs.select("id", "text"), chosen, "id", "text", "inner")
         .select("node", "text")
         .mapInArrow(_sets(words), "node binary, set binary")
         .dropDuplicates(["node"])
     )
-    hub_sets = sets.select(F.col("node").alias("hub"), F.col("set").alias("hub_set"))
-    left, links, opening = left.withColumn("component", F.col("node")), None, True
+    groups = sets.select("node", F.col("node").alias("component"))
+    left, opening = left.withColumn("component", F.col("node")), True
     while True:
         top = F.max(F.struct("weight", "node", "n_shingles", "component"))
-        hubs = materialise(left.groupBy("bucket").agg(top.alias("top")))
-        stars = left.join(hubs, "bucket").where("node <> top.node")
+        stars = left.join(left.groupBy("bucket").agg(top.alias("top")), "bucket").where("node <> top.node")
         smaller, larger = F.least("n_shingles", "top.n_shingles"), F.greatest("n_shingles", "top.n_shingles")
         pairs = stars.where((F.col("component") != F.col("top.component")) & (100 * smaller >= percent * larger))
         if opening:
-            pairs = pairs.groupBy("node").agg(F.max("top").alias("top"))
-        pairs = pairs.select(F.col("top.node").alias("hub"), "node").distinct()
-        found = materialise(
-            pairs.join(sets, "node").join(hub_sets, "hub").mapInArrow(_confirm(percent), "hub binary, node binary")
-        )
-        links = found if links is None else links.unionByName(found)
+            pairs = pairs.groupBy("node", "component").agg(F.max("top").alias("top"))
+        pairs = pairs.select(
+            F.col("top.node").alias("hub"), F.col("top.component").alias("hub_component"), "node", "component"
+        ).distinct()
+        found = write_table(_similar(pairs, sets, percent))
         if found.isEmpty() and not opening:
             return groups
-        groups = materialise(_components(links))
-        rest = (
-            (left if opening else stars.drop("top"))
-            .drop("component")
-            .join(groups, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
-        rest = materialise(rest)
+        merged = connected_components(found.select(F.col("hub_component").alias("u"), F.col("component").alias("v")))
+        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+        groups = write_table(_regroup(groups, merged))
+        rest = _regroup(left if opening else stars.drop("top"), merged)
         apart = (
             rest.groupBy("bucket")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low <> high")
             .select("bucket")
         )
-        left, opening = materialise(rest.join(apart, "bucket")), False
+        left, opening = write_table(rest.join(apart, "bucket")), False
         if left.isEmpty():
             return groups
 
@@ -211,13 +226,13 @@ def group_near_copies(
     so copies cost one comparison.  Null and wordless texts are linked with none.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = materialise(
+    signed = write_table(
         docs.select(*row_key("id", "text"), "text").mapInArrow(
             _signatures(words),
             "doc_key bigint, text_key bigint, n_shingles bigint, node binary, bands array<bigint>",
         )
     )
-    classes = materialise(
+    classes = write_table(
         signed.where("n_shingles > 0")
         .groupBy("node")
         .agg(F.min(F.struct(*KEY)).alias("k"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
@@ -232,7 +247,7 @@ def group_near_copies(
         .join(components, "node", "left")
         .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     )
-    rows = materialise(rows)
+    rows = write_table(rows)
     smallest = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("component_id"))
     component = F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return (
