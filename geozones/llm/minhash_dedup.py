@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 BANDS, BAND_BINS = 25, 5
 #: Up to so many pairs of 16-byte names are sent to every task; more are shuffled.
 BROADCAST_ROWS = 200_000
+#: Rows of bucket tables and comparisons per partition; small tables stay in one, where they need no shuffle.
+BUCKET_ROWS, COMPARISONS = 250_000, 2_000
 _BINS = BANDS * BAND_BINS
 _U = np.uint64
 
@@ -132,29 +134,33 @@ def _confirm(percent: int):
     return run
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """`rows` written once and read in as few partitions as their number needs."""
+    table = write_table(rows)
+    return table.coalesce(1 + table.count() // BUCKET_ROWS)
+
+
 def _candidate_buckets(classes: DataFrame) -> DataFrame:
     """bucket, node, n_shingles, weight: buckets with two texts or more; weight is the size of all buckets a text is in."""
     held = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = held.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = write_table(held.join(shared, "bucket"))
+    members = _packed(held.join(shared, "bucket"))
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    return write_table(members.drop("n").join(weights, "node"))
-
-
-def _bounded(rows: DataFrame) -> DataFrame:
-    """`rows` with a broadcast hint if they are few enough to go to every task."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return _packed(members.drop("n").join(weights, "node"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """hub_component, component of those (hub, node) pairs whose full sets are similar; only their sets are moved."""
-    pairs = _bounded(write_table(pairs))
-    hubs = _bounded(pairs.select(F.col("hub").alias("node")).distinct())
+    pairs = _packed(pairs)
+    n, hubs = pairs.count(), pairs.select(F.col("hub").alias("node")).distinct()
+    if n <= BROADCAST_ROWS:
+        pairs, hubs = F.broadcast(pairs), F.broadcast(hubs)
     hub_sets = sets.join(hubs, "node", "left_semi").select(F.col("node").alias("hub"), F.col("set").alias("hub_set"))
     return (
         pairs.join(sets, "node")
         .join(hub_sets, "hub")
         .select("hub_component", "component", "hub_set", "set")
+        .coalesce(1 + n // COMPARISONS)
         .mapInArrow(_confirm(percent), "hub_component binary, component binary")
     )
 
@@ -198,7 +204,7 @@ def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int)
             return groups
         merged = connected_components(found.select(F.col("hub_component").alias("u"), F.col("component").alias("v")))
         merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
-        groups = write_table(_regroup(groups, merged))
+        groups = _packed(_regroup(groups, merged))
         rest = _regroup(left if opening else stars.drop("top"), merged)
         apart = (
             rest.groupBy("bucket")
@@ -206,7 +212,7 @@ def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int)
             .where("low <> high")
             .select("bucket")
         )
-        left, opening = write_table(rest.join(apart, "bucket")), False
+        left, opening = _packed(rest.join(apart, "bucket")), False
         if left.isEmpty():
             return groups
 
