@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geozones.functions.geo import valid_position
 from geozones.functions.tags import map_tag_value
+from geozones.session import write_table
 from geozones.sources.extracts import READABLE
 
 
@@ -69,14 +70,6 @@ def valid_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.where(valid_position("latitude", "longitude"))
 
 
-def _first_node_occurrence(exploded: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Per (key_cols, id) of node elements, the position of its first occurrence."""
-    nodes = exploded.where(F.col("type") == "node")
-    return nodes.groupBy(*key_cols, "id").agg(
-        F.min_by(F.struct("lat", "lon"), F.col("pos")).alias("_p")
-    ).select(*key_cols, "id", "_p.lat", "_p.lon")
-
-
 def _moved(a_lat: Column, a_lon: Column, b_lat: Column, b_lon: Column) -> Column:
     return ~(a_lat.eqNullSafe(b_lat) & a_lon.eqNullSafe(b_lon))
 
@@ -84,39 +77,40 @@ def _moved(a_lat: Column, a_lon: Column, b_lat: Column, b_lon: Column) -> Column
 def snapshot_diff(readable: DataFrame) -> DataFrame:
     """Node changes between each path's last two readable documents.
 
-    Output: object_path, element_id, change ('added', 'removed' or 'moved').
+    Output: object_path, element_id, change ('added', 'removed' or 'moved').  The
+    documents are written once as parsed, so that choosing and comparing them
+    parses no body again.
     """
+    readable = write_table(readable)
     slim = readable.select("object_path", "doc_id", "fetched_at")
     last = slim.groupBy("object_path").agg(F.max(_latest_key()).alias("_last"))
-    prev = (
+    pairs = (
         slim.join(last, "object_path")
         .where(_latest_key() < F.col("_last"))
         .groupBy("object_path")
-        .agg(F.max(_latest_key()).alias("_prev"))
-    )
-    pairs = last.join(prev, "object_path").select(
-        "object_path", F.col("_last.doc_id").alias("last_doc"), F.col("_prev.doc_id").alias("prev_doc")
+        .agg(F.max(_latest_key()).alias("_prev"), F.first("_last").alias("_last"))
     )
-    roles = pairs.select("object_path", F.col("last_doc").alias("doc_id"), F.lit("last").alias("role")).unionByName(
-        pairs.select("object_path", F.col("prev_doc").alias("doc_id"), F.lit("prev").alias("role"))
+    chosen = pairs.select(
+        F.explode(F.array("_last.doc_id", "_prev.doc_id")).alias("doc_id"), F.col("_last.doc_id").alias("_last")
     )
-    docs = readable.select("doc_id", "elements").join(roles, "doc_id")
-    first = _first_node_occurrence(explode_elements(docs).join(roles, "doc_id"), ["object_path", "role"])
-    a = first.where(F.col("role") == "last").select(
-        "object_path", "id", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.lit(True).alias("in_a")
+    nodes = (
+        readable.join(chosen, "doc_id")
+        .select("object_path", (F.col("doc_id") == F.col("_last")).alias("is_last"), F.posexplode("elements").alias("pos", "e"))
+        .where(F.col("e.type") == "node")
     )
-    b = first.where(F.col("role") == "prev").select(
-        "object_path", "id", F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), F.lit(True).alias("in_b")
+
+    def first_position(side: Column) -> Column:
+        return F.min_by(F.struct("e.lat", "e.lon"), F.when(side, F.col("pos")))
+
+    both = nodes.groupBy("object_path", F.col("e.id").alias("element_id")).agg(
+        first_position(F.col("is_last")).alias("a"), first_position(~F.col("is_last")).alias("b")
     )
-    both = a.join(b, ["object_path", "id"], "full_outer")
     change = (
-        F.when(F.col("in_b").isNull(), F.lit("added"))
-        .when(F.col("in_a").isNull(), F.lit("removed"))
-        .when(_moved(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")), F.lit("moved"))
-    )
-    return both.select("object_path", F.col("id").alias("element_id"), change.alias("change")).where(
-        F.col("change").isNotNull()
+        F.when(F.col("b").isNull(), F.lit("added"))
+        .when(F.col("a").isNull(), F.lit("removed"))
+        .when(_moved(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon")), F.lit("moved"))
     )
+    return both.select("object_path", "element_id", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def extract_signals(current: DataFrame) -> DataFrame:

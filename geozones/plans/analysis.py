@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,15 +61,12 @@ def run_danger_zones(
     Returns the flagged points as written: id, latitude, longitude, cluster.
     """
     raw = spark.read.schema(schemas.EXTRACT_DOCS).parquet(raw_path)
-    classified = extracts.classify_extract_docs(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        extracts.quarantined_docs(classified, with_body=True).write.mode("overwrite").parquet(
-            os.path.join(out_path, "quarantine")
-        )
-        points = materialise(analysis_points(extracts.readable_docs(classified)))
-        tables = danger_zone_tables(points, k, q, max_iter)
-        for name in ("labelled", "centres", "danger", "heat_cells", "markers"):
-            tables[name].write.mode("overwrite").parquet(os.path.join(out_path, name))
-    finally:
-        classified.unpersist()
+    classified = extracts.write_classified(raw)
+    extracts.quarantined_docs(classified, with_body=True).write.mode("overwrite").parquet(
+        os.path.join(out_path, "quarantine")
+    )
+    points = materialise(analysis_points(extracts.readable_docs(classified)))
+    tables = danger_zone_tables(points, k, q, max_iter)
+    for name in ("labelled", "centres", "danger", "heat_cells", "markers"):
+        tables[name].write.mode("overwrite").parquet(os.path.join(out_path, name))
     return spark.read.parquet(os.path.join(out_path, "danger"))

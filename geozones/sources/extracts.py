@@ -3,9 +3,10 @@
 A landed body is readable when the fetch succeeded (status null or 200) and the
 body is one JSON object with an `elements` array, or becomes one when read as
 Python literal notation (single quotes, None, True, False), which is how some
-fetches were stored.  The JSON reader runs in the JVM for every row; only rows it
-rejects are handed, in Arrow batches, to a small Python helper that re-reads the
-literal notation and re-emits JSON for the same declared schema.
+fetches were stored.  Anything after that object makes a body unreadable; an odd
+field does not, it is converted where it can be and null where not.  The JSON
+reader runs in the JVM for every row; only bodies that it rejects are handed, in
+Arrow batches, to a small Python helper that re-emits JSON for the same schema.
 """
 
 from __future__ import annotations
@@ -15,10 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geozones.sources.schemas import DOCUMENT
+from geozones.session import write_table
+from geozones.sources.schemas import DOCUMENT, ELEMENTS
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(list(DOCUMENT.fields) + [T.StructField(_CORRUPT, T.StringType())])
+# A body is read inside an object of our own: `end` is reached only if nothing follows the body.
+_WRAPPED = T.StructType(
+    [
+        T.StructField("doc", DOCUMENT),
+        T.StructField("end", T.BooleanType()),
+        T.StructField(_CORRUPT, T.StringType()),
+    ]
+)
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 # Reasons a landed document is set aside.
@@ -31,21 +40,54 @@ _NORMALISED = T.StructType([T.StructField("state", T.StringType()), T.StructFiel
 
 
 def _body_normaliser():
-    """Pandas UDF: (state, JSON text) of each body re-read as JSON or Python literal notation.
+    """Pandas UDF: (state, JSON text of the elements) of each body that is not null.
 
     Built as a closure so Spark ships it to executors by value.
     """
     readable, no_elements, unreadable = READABLE, NO_ELEMENTS, UNREADABLE
 
+    def whole(value):
+        """A 64-bit integer, also from "12" or 12.0; else None."""
+        try:
+            number = int(value) if isinstance(value, (int, str)) else int(value) if value == int(value) else None
+        except (TypeError, ValueError, OverflowError):
+            return None
+        return number if number is not None and -(2**63) <= number < 2**63 else None
+
+    def real(value):
+        try:
+            return float(value)
+        except (TypeError, ValueError, OverflowError):
+            return None
+
+    def text(value):
+        import json
+
+        return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False, default=str)
+
+    def element(e):
+        """The declared fields of one array entry; an entry that is no object has none."""
+        if not isinstance(e, dict):
+            return None
+        nodes, tags = e.get("nodes"), e.get("tags")
+        return {
+            "type": text(e.get("type")),
+            "id": whole(e.get("id")),
+            "lat": real(e.get("lat")),
+            "lon": real(e.get("lon")),
+            "nodes": [whole(n) for n in nodes] if isinstance(nodes, list) else None,
+            "tags": {text(k): text(v) for k, v in tags.items() if k is not None} if isinstance(tags, dict) else None,
+        }
+
     def one(body):
         import ast
         import json
 
         if body is None:
-            return unreadable, None
+            return None, None
         try:
             obj = json.loads(body)
-        except ValueError:
+        except (ValueError, RecursionError):
             try:
                 obj = ast.literal_eval(body.strip())
             except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
@@ -55,10 +97,7 @@ def _body_normaliser():
         elements = obj.get("elements")
         if not isinstance(elements, list):
             return no_elements, None
-        try:
-            return readable, json.dumps({"elements": elements}, ensure_ascii=False, allow_nan=True)
-        except (TypeError, ValueError):
-            return unreadable, None
+        return readable, json.dumps([element(e) for e in elements], ensure_ascii=False)
 
     def normalise(bodies: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([one(b) for b in bodies], columns=["state", "json"])
@@ -66,49 +105,45 @@ def _body_normaliser():
     return F.pandas_udf(normalise, _NORMALISED)
 
 
+def _one_per_id(raw: DataFrame) -> DataFrame:
+    """`raw` with one row per doc_id.  Only bodies of ids that were landed repeatedly are shuffled."""
+    repeated = write_table(raw.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
+    key = raw["doc_id"].eqNullSafe(repeated["doc_id"])
+    return raw.join(repeated, key, "left_anti").unionByName(
+        raw.join(repeated, key, "left_semi").dropDuplicates(["doc_id"])
+    )
+
+
 def classify_extract_docs(raw: DataFrame) -> DataFrame:
     """One row per doc_id with its parse outcome.
 
     Columns: doc_id, object_path, region_code, fetched_at, http_status,
     content_type, body, status ('ok' or a quarantine reason), elements (null
-    unless status is 'ok').  Copies landed under one doc_id count once; the
-    de-duplication aggregates map-side first, so a doc_id landed many times
-    does not concentrate in one task.
+    unless status is 'ok'), and any others of `raw`.  Copies landed under one doc_id count once.
     """
-    docs = raw.dropDuplicates(["doc_id"])
-    http_ok = F.col("http_status").isNull() | (F.col("http_status") == 200)
-    first = docs.withColumn("_j", F.from_json("body", _PARSE_SCHEMA, _PARSE_OPTIONS)).withColumn(
-        "_http_ok", F.coalesce(http_ok, F.lit(False))
-    )
-    corrupt = F.col("_j").getField(_CORRUPT).isNotNull() | F.col("_j").isNull()
-    keep = ["doc_id", "object_path", "region_code", "fetched_at", "http_status", "content_type", "body"]
-
-    fast = first.where(~F.col("_http_ok") | ~corrupt).select(
-        *keep,
-        F.when(~F.col("_http_ok"), F.lit(HTTP_ERROR))
-        .when(F.col("_j.elements").isNotNull(), F.lit(READABLE))
+    fetched = F.col("http_status").isNull() | (F.col("http_status") == 200)
+    wrapped = F.concat(F.lit('{"doc":'), F.when(fetched, F.col("body")), F.lit(',"end":true}'))
+    parsed = _one_per_id(raw).withColumn("_j", F.from_json(wrapped, _WRAPPED, _PARSE_OPTIONS))
+    clean = F.col("_j.end") & F.col("_j.doc").isNotNull() & F.col("_j").getField(_CORRUPT).isNull()
+    again = F.when(fetched & ~F.coalesce(clean, F.lit(False)), F.coalesce("body", F.lit("")))
+    status = (
+        F.when(~fetched, F.lit(HTTP_ERROR))
+        .when(F.col("_n.state").isNotNull(), F.col("_n.state"))
+        .when(F.col("_j.doc.elements").isNotNull(), F.lit(READABLE))
         .otherwise(F.lit(NO_ELEMENTS))
-        .alias("status"),
-        F.when(F.col("_http_ok"), F.col("_j.elements")).alias("elements"),
     )
-
-    slow = (
-        first.where(F.col("_http_ok") & corrupt)
-        .withColumn("_n", _body_normaliser()(F.col("body")))
-        .withColumn("_j2", F.from_json(F.col("_n.json"), _PARSE_SCHEMA, _PARSE_OPTIONS))
-    )
-    reparsed = (F.col("_n.state") == READABLE) & F.col("_j2.elements").isNotNull() & F.col("_j2").getField(
-        _CORRUPT
-    ).isNull()
-    slow = slow.select(
-        *keep,
-        F.when(reparsed, F.lit(READABLE))
-        .when(F.col("_n.state") == READABLE, F.lit(UNREADABLE))
-        .otherwise(F.col("_n.state"))
-        .alias("status"),
-        F.when(reparsed, F.col("_j2.elements")).alias("elements"),
+    elements = F.when(F.col("_n.state").isNotNull(), F.from_json("_n.json", ELEMENTS)).when(
+        fetched, F.col("_j.doc.elements")
     )
-    return fast.unionByName(slow)
+    # As output of a generator, the outcome is filtered where it stands; Spark would else parse anew for the filter.
+    outcome = F.inline(F.array(F.struct(status.alias("status"), elements.alias("elements"))))
+    return parsed.withColumn("_n", _body_normaliser()(again)).select(*raw.columns, outcome)
+
+
+def write_classified(raw: DataFrame) -> DataFrame:
+    """`classify_extract_docs`, written once for jobs that use both outcomes; readable documents keep no body."""
+    classified = classify_extract_docs(raw)
+    return write_table(classified.withColumn("body", F.when(F.col("status") != READABLE, F.col("body"))))
 
 
 def readable_docs(classified: DataFrame) -> DataFrame:

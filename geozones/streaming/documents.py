@@ -28,16 +28,13 @@ def read_landing_stream(spark: SparkSession, source_dir: str, max_files_per_trig
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = extracts.classify_extract_docs(batch).cache()
-        try:
-            extracts.readable_docs(classified).write.mode("overwrite").parquet(
-                os.path.join(out_dir, "parsed", f"batch_id={batch_id}")
-            )
-            extracts.quarantined_docs(classified, with_body=True).write.mode("overwrite").parquet(
-                os.path.join(out_dir, "quarantine", f"batch_id={batch_id}")
-            )
-        finally:
-            classified.unpersist()
+        classified = extracts.write_classified(batch)
+        extracts.readable_docs(classified).write.mode("overwrite").parquet(
+            os.path.join(out_dir, "parsed", f"batch_id={batch_id}")
+        )
+        extracts.quarantined_docs(classified, with_body=True).write.mode("overwrite").parquet(
+            os.path.join(out_dir, "quarantine", f"batch_id={batch_id}")
+        )
 
     return write
 

@@ -73,6 +73,44 @@ def test_readability_and_reasons(spark):
     assert reasons == {6: "no_elements", 7: "no_elements", 8: "unreadable", 9: "http_error", 10: "http_error"}
 
 
+def test_odd_fields_are_converted_and_trailing_content_is_rejected(spark):
+    odd = {"type": "node", "id": "12", "lat": "1.5", "lon": 2, "tags": {"lanes": 2, "oneway": True}}
+    bodies = [
+        json.dumps({"elements": [odd, {"type": "node", "id": 3.0, "lat": "north", "lon": 4.0, "nodes": "none"}, 7]}),
+        json.dumps({"elements": [{"type": "way", "id": 2**70, "nodes": [1, "2", "x"], "tags": []}]}),
+        '{"elements": []} trailing',
+        '{"elements": []}{"elements": []}',
+        '{"elements": []}, {"elements": []}',
+        '{"elements": []}}',
+        '[{"elements": []}]',
+        "null",
+        "",
+        '{"elements": {"id": 1}}',
+        '{"elements": null}',
+        ' \n{"elements": []}\n ',
+    ]
+    raw = _raw(spark, [(i, "p/a", 200, body) for i, body in enumerate(bodies)])
+    parsed = {r.doc_id: r.elements for r in extracts.read_extract_docs(raw).collect()}
+    assert sorted(parsed) == [0, 1, 11]
+    first, second, third = parsed[0]
+    assert tuple(first) == ("node", 12, 1.5, 2.0, None, {"lanes": "2", "oneway": "true"})
+    assert tuple(second) == ("node", 3, None, 4.0, None, None)
+    assert third is None
+    assert tuple(parsed[1][0]) == ("way", None, None, None, [1, 2, None], None)
+    reasons = {r.doc_id: r.reason for r in extracts.quarantine_extract_docs(raw).collect()}
+    assert reasons == {**dict.fromkeys(range(2, 9), "unreadable"), 9: "no_elements", 10: "no_elements"}
+
+
+def test_each_body_is_parsed_once_and_not_shuffled(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/extract_docs.parquet")
+    plan = extracts.read_extract_docs(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('{"doc":') == 2  # once for ids landed once, once for the few landed repeatedly
+    assert plan.count("Aggregate") == 1
+    changes = documents.snapshot_diff(extracts.read_extract_docs(raw))
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert '{"doc":' not in plan  # compared as parsed and written
+
+
 def test_current_objects_and_diff(spark):
     a1 = json.dumps({"elements": [{"type": "node", "id": 1, "lat": 1.0, "lon": 1.0}, {"type": "node", "id": 2, "lat": 2.0, "lon": 2.0}]})
     a2 = json.dumps(
