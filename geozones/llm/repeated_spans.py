@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from geozones.llm.segment_filter import SegmentFilter, build_filter
 from geozones.llm.text_arrays import RangeHasher, mix, text_blocks
-from geozones.session import materialise
+from geozones.session import write_table
 
 #: Bytes of a repeated string.
 LENGTH = 400
@@ -96,6 +96,9 @@ def _level(length: int, filters: list):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [f.value for f in filters]
         for batch in batches:
+            if held:  # most texts have nothing to look into
+                rows = batch.column("row").to_numpy().view(np.uint64)
+                batch = batch.filter(pa.array(held[-1].holds(mix(rows))))
             keys = batch.column("row").to_numpy()
             for a, b, data, offsets in text_blocks(batch.column("text")):
                 row, first, last, core, name = _ranges(data, offsets, keys[a:b], length, held)
@@ -114,21 +117,25 @@ def _level(length: int, filters: list):
 
 
 def _make_tickets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of each range to look into, and one of the text that it is in."""
     for batch in batches:
         row, first, name = (batch.column(c).to_numpy() for c in ("row", "first", "name"))
-        yield pa.RecordBatch.from_arrays([pa.array(_ticket(row, first, name.view(np.uint64)).view(np.int64))], names=["ticket"])
+        tickets = np.append(_ticket(row, first, name.view(np.uint64)), np.unique(mix(row.view(np.uint64))))
+        yield pa.RecordBatch.from_arrays([pa.array(tickets.view(np.int64))], names=["ticket"])
 
 
 def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(row, first, last) of ranges that repeat as a whole, and tickets of those to look into.
 
-    Most cores occur once and are dropped before anything is written.  A core is open if it
-    has several names and one of them occurs once.  One range of each of its names goes on,
+    Ranges are written as they are found, since finding them costs far more than reading them
+    twice; most of their cores occur once and are dropped.  A core is open if it has several
+    names and one of them occurs once.  One range of each of its names goes on,
     since equal ones hold equal strings.
     """
+    ranges = write_table(ranges)
     shared = ranges.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    ranges = materialise(ranges.join(shared, "core"))
-    names = materialise(
+    ranges = write_table(ranges.join(shared, "core"))
+    names = write_table(
         ranges.groupBy("core", "name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("one"))
     )
     repeated = ranges.join(names.where("n > 1").select("core", "name"), ["core", "name"]).select("row", "first", "last")
@@ -150,7 +157,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         repeated, tickets = _settle(ranges)
         found.append(repeated)
         if level < 2:
-            filters.append(texts.sparkSession.sparkContext.broadcast(build_filter(materialise(tickets))))
+            filters.append(texts.sparkSession.sparkContext.broadcast(build_filter(write_table(tickets))))
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 
