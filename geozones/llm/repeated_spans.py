@@ -133,16 +133,20 @@ def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     since equal ones hold equal strings.
     """
     ranges = write_table(ranges)
-    shared = ranges.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    # The chosen cores are written, so that Spark can split a core that very many ranges have when it joins them.
+    shared = write_table(ranges.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"))
     ranges = write_table(ranges.join(shared, "core"))
     names = write_table(
         ranges.groupBy("core", "name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("one"))
     )
     repeated = ranges.join(names.where("n > 1").select("core", "name"), ["core", "name"]).select("row", "first", "last")
-    open_cores = (
-        names.groupBy("core").agg(F.count(F.lit(1)).alias("names"), F.min("n").alias("n")).where("names > 1 AND n = 1")
+    open_cores = write_table(
+        names.groupBy("core")
+        .agg(F.count(F.lit(1)).alias("names"), F.min("n").alias("n"))
+        .where("names > 1 AND n = 1")
+        .select("core")
     )
-    tickets = names.join(open_cores.select("core"), "core").select("one.*", "name")
+    tickets = names.join(open_cores, "core").select("one.*", "name")
     return repeated, tickets.mapInArrow(_make_tickets, "ticket bigint")
 
 
