@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geozones.llm.row_keys import KEY, row_key, with_rows_of
@@ -174,10 +174,13 @@ def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int)
     """node, component: the groups that links of at least `percent` similarity make of different shingle sets.
 
     First every text meets the most typical of all its hubs, which brings large families
-    together at one comparison a text.  Each further turn compares the hub of every bucket
-    with those members that are not in its group yet, and merges the groups it links.  Hubs
-    then leave, and buckets whose other members have all met in one group are done.  It ends
-    when such a turn brings no new link.
+    together at one comparison a text.  Each further turn compares hubs of every bucket with
+    those members that are not in their group yet, and merges the groups it links.  Hubs then
+    leave, and buckets whose other members have all met in one group are done.  It ends when
+    no bucket is left, so any two texts of a bucket are compared or already in one group.
+    Each turn takes hubs from twice as many groups of a bucket as the one before, and twice
+    as many from each, so turns grow only with the logarithm of a bucket's groups, and a few
+    texts apart from a large family soon leave it.
     """
     left = _candidate_buckets(classes)
     chosen = left.select("node").distinct().join(classes.select("node", *KEY), "node")
@@ -188,33 +191,42 @@ def linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int)
         .dropDuplicates(["node"])
     )
     groups = sets.select("node", F.col("node").alias("component"))
-    left, opening = left.withColumn("component", F.col("node")), True
-    while True:
-        top = F.max(F.struct("weight", "node", "n_shingles", "component"))
-        stars = left.join(left.groupBy("bucket").agg(top.alias("top")), "bucket").where("node <> top.node")
-        smaller, larger = F.least("n_shingles", "top.n_shingles"), F.greatest("n_shingles", "top.n_shingles")
-        pairs = stars.where((F.col("component") != F.col("top.component")) & (100 * smaller >= percent * larger))
+    left, opening, n_parts = left.withColumn("component", F.col("node")), True, 1
+    columns = left.columns
+    while not left.isEmpty():
+        top = F.max(F.struct("weight", "node", "n_shingles", "component")).alias("top")
+        parts = [F.pmod(F.xxhash64(c), F.lit(n_parts)).alias(f"{c}_part") for c in ("component", "node")]
+        hubs = left.groupBy("bucket", *parts).agg(top)
+        stars = left.join(hubs.groupBy("bucket").agg(F.collect_list("top").alias("hubs")), "bucket")
+        stars = stars.withColumn("is_hub", F.exists("hubs", lambda h: h["node"] == F.col("node")))
+
+        def may_link(hub: Column) -> Column:
+            smaller, larger = F.least("n_shingles", hub["n_shingles"]), F.greatest("n_shingles", hub["n_shingles"])
+            # Two hubs meet once, as the larger node's member.
+            once = ~F.col("is_hub") | (F.col("node") < hub["node"])
+            return once & (F.col("component") != hub["component"]) & (100 * smaller >= percent * larger)
+
+        pairs = stars.select("node", "component", F.explode(F.filter("hubs", may_link)).alias("top"))
         if opening:
             pairs = pairs.groupBy("node", "component").agg(F.max("top").alias("top"))
         pairs = pairs.select(
             F.col("top.node").alias("hub"), F.col("top.component").alias("hub_component"), "node", "component"
         ).distinct()
         found = write_table(_similar(pairs, sets, percent))
-        if found.isEmpty() and not opening:
-            return groups
-        merged = connected_components(found.select(F.col("hub_component").alias("u"), F.col("component").alias("v")))
-        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
-        groups = _packed(_regroup(groups, merged))
-        rest = _regroup(left if opening else stars.drop("top"), merged)
+        rest = left if opening else stars.where("NOT is_hub").select(*columns)
+        if not found.isEmpty():
+            merged = connected_components(found.select(F.col("hub_component").alias("u"), F.col("component").alias("v")))
+            merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+            groups, rest = _packed(_regroup(groups, merged)), _regroup(rest, merged)
         apart = (
             rest.groupBy("bucket")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low <> high")
             .select("bucket")
         )
-        left, opening = _packed(rest.join(apart, "bucket")), False
-        if left.isEmpty():
-            return groups
+        left = _packed(rest.join(apart, "bucket"))
+        opening, n_parts = False, n_parts if opening else 2 * n_parts
+    return groups
 
 
 def group_near_copies(
