@@ -9,10 +9,10 @@ are equal, whatever their length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geozones.llm.row_keys import KEY, row_key, with_rows_of
+from geozones.llm.row_keys import KEY, ROW, numbered, row_key
 from geozones.session import materialise
 
 #: Bytes per block.  Long enough to keep few rows per text, short enough to sort.
@@ -81,28 +81,35 @@ def _named(rows: DataFrame, content: list[str]) -> DataFrame:
     return rows.join(names, content)
 
 
-def group_exact_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """id, keep_id, group_size, kept, text_sha256 and the row keys: one row per input row.
-
-    The row with the largest id of each group of equal texts stays; a null id
-    stays only in a group without any other.  Rows repeated with the same id and
-    text share one verdict.  An empty table gives an empty result.
-    """
+def _judged(docs: DataFrame, id_col: str, text_col: str, block_bytes: int, row: Column) -> DataFrame:
+    """The columns of `group_exact_copies` and the number `row`, by which one of several rows with the largest id stays."""
     digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
-    rows = docs.select(F.col(id_col), *row_key(id_col, text_col), digest.alias("text_sha256"))
+    rows = docs.select(F.col(id_col), *row_key(id_col, text_col), digest.alias("text_sha256"), row.alias(ROW))
     named = materialise(rows.join(text_identities(docs, id_col, text_col, block_bytes), KEY))
     groups = named.groupBy("n_blocks", "name").agg(
-        F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+        F.max(F.struct(F.col(id_col).alias("id"), F.col(ROW).alias("row"))).alias("keep"),
+        F.count(F.lit(1)).alias("group_size"),
     )
-    kept = F.col(id_col).eqNullSafe(F.col("keep_id"))
+    kept = F.col(ROW) == F.col("keep.row")
     return named.join(groups, ["n_blocks", "name"]).select(
-        id_col, "keep_id", "group_size", kept.alias("kept"), "text_sha256", *KEY
+        id_col, F.col("keep.id").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256", *KEY, ROW
     )
 
 
+def group_exact_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """id, keep_id, group_size, kept, text_sha256 and the row keys: one row per input row.
+
+    One row with the largest id of each group of equal texts stays, also where rows
+    repeat that id; a null id stays only in a group without any other.  An empty
+    table gives an empty result.
+    """
+    return _judged(docs, id_col, text_col, block_bytes, F.monotonically_increasing_id()).drop(ROW)
+
+
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` that `group_exact_copies` keeps, with all their columns."""
-    dropped = group_exact_copies(docs, id_col, text_col).where("NOT kept").select(*KEY).distinct()
-    return with_rows_of(docs, dropped, id_col, text_col, "left_anti")
+    """One row of `docs` for each distinct text, with all its columns."""
+    rows = numbered(docs)
+    dropped = _judged(rows, id_col, text_col, BLOCK_BYTES, F.col(ROW)).where("NOT kept").select(ROW)
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)

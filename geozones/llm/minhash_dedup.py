@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geozones.llm.row_keys import KEY, row_key, with_rows_of
+from geozones.llm.row_keys import KEY, ROW, numbered, row_key, with_rows_of
 from geozones.llm.text_arrays import RangeHasher, mix, text_blocks, word_bounds
 from geozones.operators.components import connected_components
 from geozones.session import write_table
@@ -239,8 +239,8 @@ def group_near_copies(
     """id, n_shingles, component_id, kept and the row keys: one row per distinct (id, text).
 
     Texts are linked when the Jaccard similarity of their shingle sets is at least
-    `similarity`; component_id is the smallest id reachable over links, and that
-    row is kept.  Texts with equal sets form one class before buckets are built,
+    `similarity`; component_id is the smallest id reachable over links, and one
+    row with that id is kept.  Texts with equal sets form one class before buckets are built,
     so copies cost one comparison.  Null and wordless texts are linked with none.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -266,8 +266,11 @@ def group_near_copies(
         .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     )
     rows = write_table(rows)
-    smallest = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("component_id"))
-    component = F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", *KEY))
+    smallest = rows.where("component IS NOT NULL").groupBy("component").agg(first.alias("first"))
+    component = F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("first.id"))
+    is_first = F.struct(*KEY) == F.struct(*[F.col(f"first.{k}").alias(k) for k in KEY])
+    kept = F.col("component").isNull() | is_first
     return (
         rows.join(smallest, "component", "left")
         .withColumn("component_id", component)
@@ -275,13 +278,16 @@ def group_near_copies(
             F.col("id").alias(id_col),
             "n_shingles",
             "component_id",
-            F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
+            kept.alias("kept"),
             *KEY,
         )
     )
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` that `group_near_copies` keeps, one of each group, with all their columns."""
-    dropped = group_near_copies(docs, id_col, text_col).where("NOT kept").select(*KEY)
-    return with_rows_of(docs, dropped, id_col, text_col, "left_anti")
+    """One row of `docs` for each (id, text) that `group_near_copies` keeps, with all its columns."""
+    rows = numbered(docs)
+    kept = group_near_copies(rows, id_col, text_col).where("kept").select(*KEY)
+    keyed = rows.select(ROW, *row_key(id_col, text_col))
+    stay = keyed.groupBy(*KEY).agg(F.min(ROW).alias(ROW)).join(kept, KEY).select(ROW)
+    return rows.join(keyed.select(ROW).join(stay, ROW, "left_anti"), ROW, "left_anti").drop(ROW)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geozones.session import write_table
+
 KEY = ["doc_key", "text_key"]
+ROW = "_row"
 
 
 def row_key(id_col: str, text_col: str) -> list[Column]:
@@ -20,6 +23,11 @@ def row_key(id_col: str, text_col: str) -> list[Column]:
     ]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` written once with a number of its own for each row, which tells rows repeated in full apart."""
+    return write_table(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def with_rows_of(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str, how: str) -> DataFrame:
     """`docs` joined with `chosen` on the row keys; only the columns of `docs` and those new in `chosen` stay."""
     doc_key, text_key = row_key(id_col, text_col)
