@@ -6,6 +6,7 @@ the columns of `docs`.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +17,22 @@ from geozones.sources.tables import table_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts whose language can't be told: null, without a letter, or nothing to learn from."""
+    """Drop null texts and those without a letter, and fill in the language where a document has none.
+
+    Without any labelled text there is nothing to learn from, and languages stay open.
+    """
     del spark, data_dir
     model = language_kernel.learn(docs, "text", "lang", F.xxhash64("doc_id"))
-    if not model[0]:
-        return docs.limit(0)
+    labelled = bool(model[0])
+    if not labelled:
+        # One language for all still tells texts with letters from those without.
+        model = (["any"], np.zeros((language_kernel.BITS, 1), np.float32))
     text = docs.withColumn("_checked", F.col("text"))
     judged = language_kernel.identify(text, model, "doc_id", "_checked", tuple(c for c in docs.columns if c != "doc_id"))
-    return judged.where(F.col("lang_pred") != language_kernel.UNKNOWN).select(*docs.columns)
+    judged = judged.where(F.col("lang_pred") != language_kernel.UNKNOWN)
+    if labelled:
+        judged = judged.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return judged.select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
