@@ -7,7 +7,7 @@ the columns of `docs`.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geozones.llm import curriculum, exact_dedup, language_kernel, minhash_dedup, piece_encoding
@@ -53,10 +53,27 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return curriculum.mix_documents(docs)
 
 
+def _in_written_order(docs: DataFrame) -> DataFrame:
+    """`docs`, read from the files of one sorted write, with each row's `position` in that order from 0 on."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    rows = docs.select("*", part.alias("_part"), F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    # One row a file; a part cut into several files numbers them in its names.
+    before = Window.orderBy("_part", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("_part", "_file").agg(F.count(F.lit(1)).alias("n"))
+    starts = files.select("_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+    placed = rows.join(F.broadcast(starts), "_file").withColumn("position", F.col("_start") + F.col("_at"))
+    return placed.select(*docs.columns, "position")
+
+
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn texts into sentence-piece ids."""
+    """Turn texts into sentence-piece ids; `position` is each text's place in the training order.
+
+    A document taken several times has a position for each copy, which all its chunks share.
+    """
     del spark, data_dir
-    return piece_encoding.encode_documents(docs, piece_model_file())
+    placed = _in_written_order(docs).withColumn("_place", F.struct("doc_id", "position"))
+    encoded = piece_encoding.encode_documents(placed, piece_model_file(), "_place")
+    return encoded.select("_place.*", *[c for c in encoded.columns if c != "_place"])
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from geozones.llm import piece_encoding
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -19,3 +20,15 @@ def test_language_stage_fills_missing_languages(spark):
     rows += [(10, texts["en"], None, "a"), (11, texts["fr"], None, "a"), (12, "zwölf Brücken", "de", "a")]
     found = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert {r.doc_id: r.lang for r in found if r.doc_id > 9} == {10: "en", 11: "fr", 12: "de"}
+
+
+def test_encoded_texts_keep_the_training_order(spark, tmp_path):
+    """Also a text cut into chunks, and one that is taken twice."""
+    long_text = "river stone " * (piece_encoding.CHUNK_CHARS // 10)
+    order = [(5, "a b"), (2, long_text), (9, "c"), (2, long_text), (1, "d e f")]
+    rows = [(k, doc_id, text, None, "a") for k, (doc_id, text) in enumerate(order)]
+    docs = spark.createDataFrame(rows, f"due long, {SCHEMA}").repartitionByRange(3, "due").sortWithinPartitions("due")
+    docs.drop("due").write.parquet(f"{tmp_path}/mixed")
+    found = corpus_pipeline.encode_pieces(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").collect()
+    chunks = sorted((r.position, r.chunk, r.doc_id) for r in found)
+    assert chunks == [(0, 0, 5), (1, 0, 2), (1, 1, 2), (2, 0, 9), (3, 0, 2), (3, 1, 2), (4, 0, 1)]
