@@ -45,11 +45,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, their places, and how many look live or copied."""
     found = secret_scan.judge_secrets(_documents(spark, data_dir))
-    places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = listed(F.filter("spans", lambda s: s["kind"].isin(*secret_scan.KINDS)))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [F.size(kinds).cast("long") - F.size(F.array_remove(kinds, kind)) for kind in secret_scan.KINDS]
     counts = [n.alias(f"n_{kind}") for n, kind in zip(counts, secret_scan.KINDS, strict=True)]
-    return found.select("doc_id", *counts, F.sha2(places, 256).alias("base_sha256"), places.alias("spans"), "n_live", "n_example")
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed("spans").alias("spans"), "n_live", "n_example")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,19 @@ _PATTERNS = {
     kind: (re.compile(pattern, re.ASCII | (re.IGNORECASE if kind == "assign" else 0)), group, least)
     for kind, (pattern, group, least) in KINDS.items()
 }
+#: Other forms of credentials: pattern and group that holds the secret.  Owners decide which of them are spans.
+_OTHERS = {
+    "key_block": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:(?!-----)[\s\S])+)-----END [A-Z ]*PRIVATE KEY-----", 1),
+    "service": (
+        r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|xox[abeoprs]-[A-Za-z0-9-]{10,}"
+        r"|[sr]k_live_[A-Za-z0-9]{16,}|AIza[\w-]{35}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)",
+        0,
+    ),
+    "url": (r"://[^\s/:@]*:([^\s/:@]+)@", 1),
+    # Any random-looking word may be a value that another text assigns to a keyword.
+    "bare": (r"[A-Za-z0-9+/_.-]{8,}=*", 0),
+}
+_OTHERS = {kind: (re.compile(pattern, re.ASCII), group) for kind, (pattern, group) in _OTHERS.items()}
 _ORDER = {kind: k for k, kind in enumerate(KINDS)}
 
 
@@ -62,6 +75,25 @@ def looks_random(value: str) -> bool:
     )
 
 
+def find_candidates(text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
+    """(kind, start, end, value) of other possible secrets, none of which overlaps another or one of `taken`."""
+    used, found = bytearray(len(text)), []
+    for _, start, end, _ in taken:
+        used[start:end] = b"\1" * (end - start)
+    for kind, (pattern, group) in _OTHERS.items():
+        for m in pattern.finditer(text):
+            start, end = m.span(group)
+            if (kind != "bare" or looks_random(m.group())) and used.find(1, start, end) < 0:
+                used[start:end] = b"\1" * (end - start)
+                found.append((kind, start, end, m.group(group)))
+    return found
+
+
+def _digest(value: str) -> str:
+    """What a value is counted by: a full stop after it belongs to the sentence."""
+    return hashlib.sha256(value.rstrip(".").encode()).hexdigest()
+
+
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,value_sha256:string,random:boolean>>"
 
 
@@ -78,12 +110,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = []
         for text in batch.column(batch.num_columns - 1):
-            spans.append(
-                [
-                    (k, start, end, hashlib.sha256(value.encode()).hexdigest(), looks_random(value))
-                    for k, start, end, value in find_secrets(text.as_py() or "")
-                ]
-            )
+            text = text.as_py() or ""
+            secrets = find_secrets(text)
+            # The sort is stable, so secrets with equal starts keep their order.
+            secrets = sorted(secrets + find_candidates(text, secrets), key=lambda s: s[1])
+            spans.append([(k, start, end, _digest(value), looks_random(value)) for k, start, end, value in secrets])
         columns = [*batch.columns[:-1], pa.array(spans, pa.list_(kind))]
         yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "spans"])
 
@@ -91,7 +122,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scan_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id", owner_col: str = "source"
 ) -> DataFrame:
-    """id, repo, owner, spans: the secrets of every text, values as SHA-256 only.
+    """id, repo, owner, spans: the secrets and candidates of every text, values as SHA-256 only.
 
     A null text holds none.  Columns are picked by name, so others don't matter.
     """
@@ -106,15 +137,18 @@ def scan_secrets(
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """value_sha256, n_repos, n_owners: how widely each found value is spread.
+    """value_sha256, n_repos, n_owners, assigned: how widely each found value is spread, and if any text assigns it.
 
     Null repositories and owners count as one each.  Repeats within a repository
     collapse before the shuffle, so a value that a third of all texts hold is
     counted from a few partial rows.
     """
-    holders = found.select(F.explode("spans.value_sha256").alias("value_sha256"), "repo", "owner").distinct()
-    by_owner = holders.groupBy("value_sha256", "owner").agg(F.count(F.lit(1)).alias("n"))
-    return by_owner.groupBy("value_sha256").agg(F.sum("n").alias("n_repos"), F.count(F.lit(1)).alias("n_owners"))
+    assigned = F.bool_or("assigned").alias("assigned")
+    values = found.select(F.explode("spans").alias("s"), "repo", "owner")
+    values = values.select("s.value_sha256", "repo", "owner", (F.col("s.kind") == "assign").alias("assigned"))
+    holders = values.groupBy("value_sha256", "repo", "owner").agg(assigned)
+    by_owner = holders.groupBy("value_sha256", "owner").agg(F.count(F.lit(1)).alias("n"), assigned)
+    return by_owner.groupBy("value_sha256").agg(F.sum("n").alias("n_repos"), F.count(F.lit(1)).alias("n_owners"), assigned)
 
 
 def judge_secrets(
@@ -127,25 +161,31 @@ def judge_secrets(
 ) -> DataFrame:
     """id, spans, n_live, n_example: one row per input row, repeated rows included.
 
-    n_example counts the spans whose value at least `example_owners` owners hold;
+    Spans are all secrets of the kinds in KINDS, and of the other candidates those that
+    fewer than `example_owners` owners hold; a bare word must also be assigned to a
+    keyword in some text.  n_example counts the spans whose value at least `example_owners` owners hold;
     n_live those of random-looking values that fewer hold.
     """
     found = materialise(
         scan_secrets(docs, id_col, text_col, repo_col, owner_col).withColumn("row", F.monotonically_increasing_id())
     )
-    values = found.select("row", F.explode("spans").alias("s")).select("row", "s.value_sha256", "s.random")
-    example = F.col("n_owners") >= example_owners
+    values = found.select("row", F.explode("spans").alias("s")).select("row", "s.*")
+    example, certain = F.col("n_owners") >= example_owners, F.col("kind").isin(*KINDS)
+    added = ~certain & ~example & ((F.col("kind") != "bare") | F.col("assigned"))
     verdicts = (
         values.join(ownership(found), "value_sha256")
         .groupBy("row")
         .agg(
-            F.count_if(~example & F.col("random")).alias("n_live"),
-            F.count_if(example).alias("n_example"),
+            F.count_if((certain | added) & ~example & F.col("random")).alias("n_live"),
+            F.count_if(certain & example).alias("n_example"),
+            F.collect_list(F.when(added, F.col("start"))).alias("added"),
         )
     )
+    # Candidates overlap nothing, so their starts name them.
+    is_span = lambda s: s["kind"].isin(*KINDS) | F.array_contains("added", s["start"])
     return found.join(verdicts, "row", "left").select(
         F.col("id").alias(id_col),
-        "spans",
+        F.filter("spans", is_span).alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"),
         F.coalesce("n_example", F.lit(0)).alias("n_example"),
     )
