@@ -12,6 +12,7 @@ from geozones.llm import (
     exact_dedup,
     host_rules,
     language_kernel,
+    merge_encoding,
     minhash_dedup,
     ngram_model,
     piece_encoding,
@@ -78,6 +79,20 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_encoding.encode_documents(_documents(spark, data_dir), piece_model_file())
 
 
+def merge_vocabulary_file() -> str:
+    """The vocabulary of ranked merges with word ends in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def merged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's merged tokens and of what they decode to."""
+    encoded = merge_encoding.encode_documents(_documents(spark, data_dir), merge_vocabulary_file())
+    decoded = merge_encoding.decode_documents(encoded, merge_vocabulary_file())
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, similarity 0.85."""
     return minhash_dedup.group_near_copies(_documents(spark, data_dir), words=3, similarity=0.85).drop(*KEY)
