@@ -16,6 +16,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 #: Characters handled at once; longer texts are cut before white space.
 _PART_CHARS = 1 << 20
 #: Runs between spaces, words and pairs, of each kind, remembered by one Python worker before it starts afresh.
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 18
 #: Bytes of results per Arrow batch.
-_BATCH_BYTES = 1 << 24
+_BATCH_BYTES = 1 << 23
 #: What the last character of a word adds to its code, so that it differs from the same one inside a word.
 _LAST = 256
 #: Blocks without letters of recent Unicode versions, where libraries of different age split words alike.
@@ -95,12 +96,6 @@ class MergeModel:
         self._of_word = _Remembered(self._encode_word)
         self._encoded = _Remembered(self._encode_run)
 
-        texts = {k: token for token, k in vocab.items()} | {k: token for token, k in self._special.items()}
-        written = [f"{texts.get(k, '')} ".encode() for k in range(n)]
-        #: All tokens' texts in one row, each followed by a space, and where each begins.
-        self._texts = np.frombuffer(b"".join(written), np.uint8)
-        self._offsets = np.concatenate([[0], np.cumsum([len(t) for t in written])])
-
     def _form(self, token: str, mark: str) -> str:
         """A token as one character per byte, with the last of a word told apart."""
         ends_word = token.endswith(mark) and token != mark
@@ -134,23 +129,33 @@ class MergeModel:
     def _encode_word(self, word: str) -> bytes:
         data = word.encode("utf-8", "surrogatepass").decode("latin-1")
         data = data[:-1] + chr(ord(data[-1]) + _LAST)
-        size, longest = self._size, {}
+        tokens = [token for _, token in self._longest.iter_long(data)]
+        fits = self._fits
+        for pair in pairwise(tokens):
+            if not fits[pair]:
+                tokens = self._search(data)
+                break
+        return array("I", tokens).tobytes()
+
+    def _search(self, data: str) -> list[int]:
+        """The tokens of a word whose longest ones don't fit together."""
+        size, shorter, fits, longest = self._size, self._shorter, self._fits, {}
         for end, token in self._longest.iter(data):  # later matches with the same start are longer
             longest[end + 1 - size[token]] = token
         tokens, at, closed, token = [], 0, set(), longest[0]
         while True:
             end = at + size[token]
-            if end not in closed and (not tokens or self._fits[tokens[-1], token]):
+            if end not in closed and (not tokens or fits[tokens[-1], token]):
                 tokens.append(token)
                 if end == len(data):
-                    return array("I", tokens).tobytes()
+                    return tokens
                 at, token = end, longest[end]
                 continue
-            while self._shorter[token] is None:
+            while shorter[token] is None:
                 closed.add(at)
                 token = tokens.pop()
                 at -= size[token]
-            token = self._shorter[token]
+            token = shorter[token]
 
     def _split(self, text: str) -> list[str]:
         if _SETTLED.fullmatch(text):
@@ -161,6 +166,8 @@ class MergeModel:
 
     def _encode_run(self, run: str) -> bytes:
         found = []
+        if run.isalpha() and run.isascii():
+            return self._of_word[run.lower()]
         for k, piece in enumerate(self._special_split(run)):
             if k % 2:
                 found.append(self._special[piece].to_bytes(4, "little"))
@@ -174,6 +181,17 @@ class MergeModel:
         # Words never reach across a space or a line's end, and runs between them repeat often.
         return b"".join([b"".join([encoded[run] for run in part.replace("\n", " ").split(" ")]) for part in _parts(text)])
 
+
+class TokenTexts:
+    """The texts of all tokens in one row of bytes, each followed by a space, and a table of where each begins."""
+
+    def __init__(self, data: bytes) -> None:
+        spec = json.loads(data)
+        texts = {k: token for token, k in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        written = [f"{texts.get(k, '')} ".encode() for k in range(1 + max(texts))]
+        self._texts = np.frombuffer(b"".join(written), np.uint8)
+        self._offsets = np.concatenate([[0], np.cumsum([len(t) for t in written])])
+
     def decode(self, ids: bytes) -> bytes:
         """The tokens' texts in UTF-8, with a space between any two."""
         tokens, found = np.frombuffer(ids, "<u4"), []
@@ -199,19 +217,24 @@ def _parts(text: str) -> Iterator[str]:
 
 
 @lru_cache(maxsize=2)
-def _model(data: bytes) -> MergeModel:
+def _encoder(data: bytes) -> MergeModel:
     return MergeModel(data)
 
 
-def _converted(rows: DataFrame, vocabulary_file: str, method: str, kept: int, kind: pa.DataType, column: str) -> DataFrame:
-    """The first `kept` columns of `rows`, and its last one sent through a method of the model."""
+@lru_cache(maxsize=2)
+def _decoder(data: bytes) -> TokenTexts:
+    return TokenTexts(data)
+
+
+def _converted(rows: DataFrame, vocabulary_file: str, converter, kept: int, kind: pa.DataType, column: str) -> DataFrame:
+    """The first `kept` columns of `rows`, and its last one sent through what `converter` makes of the vocabulary."""
     with open(vocabulary_file, "rb") as f:
         data = f.read()
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:kept]]
     names = [*rows.columns[:kept], column.split()[0]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = getattr(_model(data), method)
+        convert = converter(data)
         for batch in batches:
             first, held, size = 0, [], 0
             for k, value in enumerate(batch.columns[-1]):
@@ -232,11 +255,11 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_i
     Repeated rows are encoded each for itself; other columns are left out.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
-    encoded = _converted(rows, vocabulary_file, "encode", 1, pa.binary(), "_ids binary")
+    encoded = _converted(rows, vocabulary_file, lambda data: _encoder(data).encode, 1, pa.binary(), "_ids binary")
     return encoded.select(F.col("_id").alias(id_col), (F.length("_ids") / 4).cast("long").alias("n_tokens"), F.col("_ids").alias("ids"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     """The rows of `encode_documents` with `text`, the vocabulary's own spelling of their tokens, joined by spaces."""
     rows = encoded.select("*", F.col("ids").alias("_ids"))
-    return _converted(rows, vocabulary_file, "decode", len(encoded.columns), pa.string(), "text string")
+    return _converted(rows, vocabulary_file, lambda data: _decoder(data).decode, len(encoded.columns), pa.string(), "text string")

@@ -29,12 +29,13 @@ def test_same_tokens_as_the_library(vocabulary_file):
 
     library = Tokenizer.from_file(vocabulary_file)
     with open(vocabulary_file, "rb") as f:
-        model = merge_encoding.MergeModel(f.read())
+        data = f.read()
+    model, texts_of = merge_encoding.MergeModel(data), merge_encoding.TokenTexts(data)
     texts = odd_texts()
     for text, wanted in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
         ids = model.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == wanted.ids, repr(text[:80])
-        assert model.decode(ids).decode() == library.decode(wanted.ids, skip_special_tokens=False)
+        assert texts_of.decode(ids).decode() == library.decode(wanted.ids, skip_special_tokens=False)
 
 
 def test_every_token_is_its_own_encoding(vocabulary_file):
