@@ -12,7 +12,7 @@ Arrow batches, to a small Python helper that re-emits JSON for the same schema.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,11 +20,12 @@ from geozones.session import write_table
 from geozones.sources.schemas import DOCUMENT, ELEMENTS
 
 _CORRUPT = "_corrupt_record"
-# A body is read inside an object of our own: `end` is reached only if nothing follows the body.
+# A body is read as the middle one of three array entries.  Those around it carry the body's own
+# hash, so no text inside the body can stand in for them, and nothing can follow the body unseen.
+_FENCE = "_fence"
 _WRAPPED = T.StructType(
     [
-        T.StructField("doc", DOCUMENT),
-        T.StructField("end", T.BooleanType()),
+        T.StructField("docs", T.ArrayType(T.StructType([*DOCUMENT.fields, T.StructField(_FENCE, T.LongType())]))),
         T.StructField(_CORRUPT, T.StringType()),
     ]
 )
@@ -105,6 +106,20 @@ def _body_normaliser():
     return F.pandas_udf(normalise, _NORMALISED)
 
 
+def parse_body(body: Column) -> Column:
+    """`body` parsed between its fences; see `whole_document`."""
+    around = F.concat(F.lit(f'{{"{_FENCE}":'), F.xxhash64(body).cast("string"), F.lit("}"))
+    return F.from_json(F.concat(F.lit('{"docs":['), around, F.lit(","), body, F.lit(","), around, F.lit("]}")), _WRAPPED, _PARSE_OPTIONS)
+
+
+def whole_document(parsed: Column, body: Column) -> tuple[Column, Column]:
+    """(document, whether `body` is that document in the declared types and nothing else) of `parse_body`."""
+    docs, fence = parsed["docs"], F.xxhash64(body)
+    fenced = (F.size(docs) == 3) & (F.get(docs, 0)[_FENCE] == fence) & (F.get(docs, 2)[_FENCE] == fence)
+    document = F.get(docs, 1)
+    return document, F.coalesce(fenced & document.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+
+
 def _one_per_id(raw: DataFrame) -> DataFrame:
     """`raw` with one row per doc_id.  Only bodies of ids that were landed repeatedly are shuffled."""
     repeated = write_table(raw.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
@@ -122,18 +137,18 @@ def classify_extract_docs(raw: DataFrame) -> DataFrame:
     unless status is 'ok'), and any others of `raw`.  Copies landed under one doc_id count once.
     """
     fetched = F.col("http_status").isNull() | (F.col("http_status") == 200)
-    wrapped = F.concat(F.lit('{"doc":'), F.when(fetched, F.col("body")), F.lit(',"end":true}'))
-    parsed = _one_per_id(raw).withColumn("_j", F.from_json(wrapped, _WRAPPED, _PARSE_OPTIONS))
-    clean = F.col("_j.end") & F.col("_j.doc").isNotNull() & F.col("_j").getField(_CORRUPT).isNull()
-    again = F.when(fetched & ~F.coalesce(clean, F.lit(False)), F.coalesce("body", F.lit("")))
+    body = F.when(fetched, F.col("body"))
+    parsed = _one_per_id(raw).withColumn("_j", parse_body(body))
+    found, clean = whole_document(F.col("_j"), F.col("body"))
+    again = F.when(fetched & ~clean, F.coalesce("body", F.lit("")))
     status = (
         F.when(~fetched, F.lit(HTTP_ERROR))
         .when(F.col("_n.state").isNotNull(), F.col("_n.state"))
-        .when(F.col("_j.doc.elements").isNotNull(), F.lit(READABLE))
+        .when(found["elements"].isNotNull(), F.lit(READABLE))
         .otherwise(F.lit(NO_ELEMENTS))
     )
     elements = F.when(F.col("_n.state").isNotNull(), F.from_json("_n.json", ELEMENTS)).when(
-        fetched, F.col("_j.doc.elements")
+        fetched, found["elements"]
     )
     # As output of a generator, the outcome is filtered where it stands; Spark would else parse anew for the filter.
     outcome = F.inline(F.array(F.struct(status.alias("status"), elements.alias("elements"))))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geozones.sources.schemas import DOCUMENT, ELEMENT
+from geozones.sources.extracts import parse_body, whole_document
+from geozones.sources.schemas import ELEMENT, ELEMENTS
 
 MAX_ELEMENTS_PER_DOCUMENT = 10_000
 
@@ -49,12 +50,17 @@ def write_snapshots(
 
 
 def read_snapshots(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read landed JSON documents with the declared schema, failing on a corrupt one.
+    """Read landed JSON documents with the declared schema, failing on one that holds anything else.
 
     Keep `multiline` off for one-document-per-line output; turn it on only when
     each file holds one pretty-printed document.
     """
-    return spark.read.schema(DOCUMENT).option("mode", "FAILFAST").json(path, multiLine=multiline)
+    body = F.col("value")
+    texts = spark.read.text(path, wholetext=multiline).where(F.trim(body) != "")
+    document, clean = whole_document(F.col("_j"), body)
+    unreadable = F.raise_error(F.concat(F.lit("not one document of the declared types: "), F.left(body, F.lit(200))))
+    elements = F.when(clean, document["elements"]).otherwise(unreadable.cast(ELEMENTS))
+    return texts.withColumn("_j", parse_body(body)).select(elements.alias("elements"))
 
 
 def flatten_snapshots(documents: DataFrame) -> DataFrame:

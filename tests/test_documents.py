@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from geozones.operators import documents
@@ -88,6 +89,9 @@ def test_odd_fields_are_converted_and_trailing_content_is_rejected(spark):
         '{"elements": {"id": 1}}',
         '{"elements": null}',
         ' \n{"elements": []}\n ',
+        '{"elements": []}, "x": 1',
+        '{"elements": []}], "docs": [{"elements": []}',
+        '{"elements": []}]}',
     ]
     raw = _raw(spark, [(i, "p/a", 200, body) for i, body in enumerate(bodies)])
     parsed = {r.doc_id: r.elements for r in extracts.read_extract_docs(raw).collect()}
@@ -98,17 +102,17 @@ def test_odd_fields_are_converted_and_trailing_content_is_rejected(spark):
     assert third is None
     assert tuple(parsed[1][0]) == ("way", None, None, None, [1, 2, None], None)
     reasons = {r.doc_id: r.reason for r in extracts.quarantine_extract_docs(raw).collect()}
-    assert reasons == {**dict.fromkeys(range(2, 9), "unreadable"), 9: "no_elements", 10: "no_elements"}
+    assert reasons == {**dict.fromkeys([*range(2, 9), 12, 13, 14], "unreadable"), 9: "no_elements", 10: "no_elements"}
 
 
 def test_each_body_is_parsed_once_and_not_shuffled(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/extract_docs.parquet")
     plan = extracts.read_extract_docs(raw)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count('{"doc":') == 2  # once for ids landed once, once for the few landed repeatedly
+    assert plan.count('{"docs":[') == 2  # once for ids landed once, once for the few landed repeatedly
     assert plan.count("Aggregate") == 1
     changes = documents.snapshot_diff(extracts.read_extract_docs(raw))
     plan = changes._jdf.queryExecution().optimizedPlan().toString()
-    assert '{"doc":' not in plan  # compared as parsed and written
+    assert '{"docs":[' not in plan  # compared as parsed and written
 
 
 def test_current_objects_and_diff(spark):
@@ -151,6 +155,14 @@ def test_write_snapshots_round_trip(spark, tmp_dir):
     assert sinks.flatten_snapshots(sinks.read_snapshots(spark, tmp_dir)).count() == 1
 
 
+@pytest.mark.parametrize("line", ['{"elements": []}, "x": 1', '{"elements": []} trailing', "[]", '{"elements": [{"id": "north"}]}'])
+def test_reading_snapshots_fails_on_anything_else(spark, tmp_dir, line):
+    path = f"{tmp_dir}/docs"
+    spark.createDataFrame([('{"elements": []}',), (line,)], "value string").write.text(path)
+    with pytest.raises(Exception, match="not one document"):
+        sinks.read_snapshots(spark, path).collect()
+
+
 def test_write_results_rerun_replaces(spark, tmp_dir):
     a = spark.range(5).withColumnRenamed("id", "x")
     b = spark.range(3).withColumnRenamed("id", "x")
