@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geozones.functions.geo import valid_position
 from geozones.functions.tags import has_tag
-from geozones.operators import cells, changes, clustering, documents, elements, proximity, roads, zones
+from geozones.operators import cells, changes, clustering, documents, elements, history, proximity, roads, zones
 from geozones.operators import regions as regions_ops
 from geozones.plans import analysis, ingest, node_state
 from geozones.session import materialise, new_work_dir
@@ -499,8 +499,8 @@ def changes_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.changes_per_cluster(_changes(spark, data_dir), centres)
 
 
-def _incremental_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    live = changes.apply_changes(_osm(spark, data_dir), _changes(spark, data_dir))
+def signals_of(live: DataFrame) -> DataFrame:
+    """The traffic signals with valid positions among live nodes."""
     return live.where(
         has_tag("tags", "highway", "traffic_signals") & valid_position("lat", "lon")
     ).select("element_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
@@ -508,10 +508,16 @@ def _incremental_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_danger_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Danger points recomputed on the node state after the change feed."""
-    danger, _, _ = zones.danger_zones(materialise(_incremental_points(spark, data_dir)), K, Q, MAX_ITER)
+    live = changes.apply_changes(_osm(spark, data_dir), _changes(spark, data_dir))
+    danger, _, _ = zones.danger_zones(materialise(signals_of(live)), K, Q, MAX_ITER)
     return danger.select("element_id", "latitude", "longitude", "cluster")
 
 
+def danger_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Danger points on the node state at the end of every day of the change feed."""
+    return history.danger_zone_history(_osm(spark, data_dir), _changes(spark, data_dir), K, Q, MAX_ITER)
+
+
 def danger_zone_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals that entered or left the sparse zones over the month's edits."""
     before = danger_points(spark, data_dir).select("element_id", F.lit(True).alias("before"))

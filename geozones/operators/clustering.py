@@ -32,12 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geozones.functions.geo import UNITS_PER_DEGREE, to_units
+from geozones.session import write_table
 
 # Largest centre table (groups x k) that is broadcast to the points.
 MAX_BROADCAST_CENTRES = 200_000
 # Largest number of centres (groups x k) passed to a pass as one literal map.
 MAX_LITERAL_CENTRES = 20_000
 _GROUP = "_g"
+# Whole numbers for sums over any number of points.
+_EXACT = "decimal(28,0)"
 
 CENTRES_SCHEMA = T.StructType(
     [
@@ -156,10 +159,12 @@ class _Fitter:
     # Spark cuts a ranked group within each partition, before its shuffle, up to this rank.
     MOST_RANKS = 1000
 
-    def __init__(self, wp: DataFrame, grouped: bool = True):
+    def __init__(self, wp: DataFrame, grouped: bool = True, groups: list | None = None):
         self.wp = wp
         self.spark: SparkSession = wp.sparkSession
-        if grouped:
+        if groups is not None:
+            self.groups = groups
+        elif grouped:
             self.groups = [r[0] for r in wp.select(_GROUP).distinct().collect()]
         else:
             self.groups = [0] if not wp.isEmpty() else []
@@ -230,8 +235,8 @@ class _Fitter:
             du = F.col("u") - F.element_at(origin_u, F.col(_GROUP))
             dv = F.col("v") - F.element_at(origin_v, F.col(_GROUP))
             sums = scored.groupBy(_GROUP, F.col("_near.id").alias("c")).agg(
-                F.sum(du * F.col("w")).alias("su"),
-                F.sum(dv * F.col("w")).alias("sv"),
+                F.sum((du * F.col("w")).cast(_EXACT)).alias("su"),
+                F.sum((dv * F.col("w")).cast(_EXACT)).alias("sv"),
                 F.sum("w").alias("n"),
             )
             moved = {g: list(centres[g]) for g in active}
@@ -239,8 +244,8 @@ class _Fitter:
                 g, n = r[_GROUP], r["n"]
                 ou, ov = origin[g]
                 moved[g][r["c"]] = (
-                    float(Fraction(ou * n + r["su"], n)),
-                    float(Fraction(ov * n + r["sv"], n)),
+                    float(Fraction(ou * n + int(r["su"]), n)),
+                    float(Fraction(ov * n + int(r["sv"]), n)),
                 )
             for g in list(active):
                 shift = max(math.hypot(a[0] - b[0], a[1] - b[1]) for a, b in zip(moved[g], centres[g]))
@@ -308,20 +313,36 @@ def fit_centers_by_group(
     `k` may be one number or a dict from group value to k.  Output: [group,]
     cluster, latitude, longitude.
     """
-    spark = points.sparkSession
     wp = _materialise(_weighted_units(points, lat, lon, group))
     try:
-        fitter = _Fitter(wp, grouped=group is not None)
-        if not fitter.groups:
-            centres = {}
-        else:
-            k_of = {g: (k[g] if isinstance(k, dict) else k) for g in fitter.groups}
-            centres = fitter.initial_centres(k_of)
-            centres = fitter.lloyd(centres, max_iter)
+        centres = _fit(_Fitter(wp, grouped=group is not None), k, max_iter)
     finally:
         wp.unpersist()
     gtype = points.schema[group].dataType if group else None
-    return _centres_frame(spark, centres, group, gtype)
+    return _centres_frame(points.sparkSession, centres, group, gtype)
+
+
+def _fit(fitter: _Fitter, k: int | dict, max_iter: int) -> dict:
+    if not fitter.groups:
+        return {}
+    start = fitter.initial_centres({g: (k[g] if isinstance(k, dict) else k) for g in fitter.groups})
+    return fitter.lloyd(start, max_iter)
+
+
+def fit_centers_by_membership(
+    points: DataFrame, groups: str, k: int = 20, max_iter: int = 300, lat: str = "latitude", lon: str = "longitude"
+) -> DataFrame:
+    """Like `fit_centers_by_group` for points that each belong to all groups listed in the array column `groups`.
+
+    Points that share position and groups are merged and kept once; only the passes spread them
+    over their groups.  Output: `groups` (now one value), cluster, latitude, longitude.
+    """
+    merged = _materialise(_weighted_units(points, lat, lon, groups))
+    try:
+        centres = _fit(_Fitter(merged.withColumn(_GROUP, F.explode(_GROUP))), k, max_iter)
+    finally:
+        merged.unpersist()
+    return _centres_frame(points.sparkSession, centres, groups, points.schema[groups].dataType.elementType)
 
 
 def _broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_CENTRES) -> DataFrame:
@@ -449,20 +470,22 @@ def sampled_fit_centers(
     return assign_clusters(points, centres, lat, lon)
 
 
-def _cluster_stats(labelled: DataFrame, group: str, lat0: float, lon0: float) -> DataFrame:
+def _cluster_stats(labelled: DataFrame, group: str, lat0: float, lon0: float, w: Column) -> DataFrame:
     x = F.col("latitude") - F.lit(lat0)
     y = F.col("longitude") - F.lit(lon0)
     return labelled.groupBy(group, "cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x + y * y).alias("q"),
+        F.sum(w).alias("n"),
+        F.sum(w * x).alias("sx"),
+        F.sum(w * y).alias("sy"),
+        F.sum(w * (x * x + y * y)).alias("q"),
     )
 
 
-def silhouette_by_group(labelled: DataFrame, group: str) -> DataFrame:
+def silhouette_by_group(labelled: DataFrame, group: str, weight: str | None = None) -> DataFrame:
     """Mean silhouette per group with squared Euclidean distance in degrees.
 
+    A row counts as often as its `weight` says, once without one.
+
     The mean squared distance from a point p to the members of cluster c is
     (n_c |p|^2 - 2 p . S_c + Q_c) / n_c, so one aggregate per cluster replaces the
     pairwise sum; the point's own zero term drops out of its own cluster.
@@ -472,14 +495,15 @@ def silhouette_by_group(labelled: DataFrame, group: str) -> DataFrame:
     if ref is None or ref["a"] is None:
         return labelled.select(group, F.lit(None).cast("double").alias("silhouette")).limit(0)
     lat0, lon0 = ref["a"], ref["b"]
-    stats = _cluster_stats(labelled, group, lat0, lon0)
+    w = F.col(weight) if weight else F.lit(1)
+    stats = _cluster_stats(labelled, group, lat0, lon0, w)
     per_group = stats.groupBy(group).agg(
         F.collect_list(F.struct("cluster", "n", "sx", "sy", "q")).alias("_st"), F.count(F.lit(1)).alias("_m")
     )
     x = F.col("latitude") - F.lit(lat0)
     y = F.col("longitude") - F.lit(lon0)
     pts = labelled.join(_broadcast_if_small(per_group), group).select(
-        group, "cluster", "_st", "_m", x.alias("x"), y.alias("y")
+        group, "cluster", "_st", "_m", x.alias("x"), y.alias("y"), w.alias("_w")
     )
 
     def total_sq(s):
@@ -498,9 +522,9 @@ def silhouette_by_group(labelled: DataFrame, group: str) -> DataFrame:
         .otherwise((b - a) / F.greatest(a, b))
     )
     return (
-        pts.select(group, "_m", s.alias("s"))
+        pts.select(group, "_m", "_w", s.alias("s"))
         .groupBy(group)
-        .agg(F.when(F.max("_m") >= 2, F.avg("s")).alias("silhouette"))
+        .agg(F.when(F.max("_m") >= 2, F.sum(F.col("_w") * F.col("s")) / F.sum("_w")).alias("silhouette"))
     )
 
 
@@ -513,25 +537,33 @@ def sweep_k(
 ) -> DataFrame:
     """Fit every k in one set of shared passes and score it.
 
-    Output: k, n_clusters, inertia (degrees squared), silhouette, is_best (highest
-    silhouette, ties to the smaller k).
+    Equal positions are merged before they are copied for each k, and the start for the largest k
+    holds that of every smaller one.  Output: k, n_clusters, inertia (degrees squared), silhouette,
+    is_best (highest silhouette, ties to the smaller k).
     """
-    from geozones.session import materialise
-
     ks = sorted({int(k) for k in ks})
-    base = materialise(points.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude")))
-    replicated = base.select(F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), "latitude", "longitude")
-    centres = fit_centers_by_group(replicated, "k", {k: k for k in ks}, max_iter)
-    labelled = assign_clusters_by_group(replicated, centres, "k")
+    merged = write_table(_weighted_units(points, lat, lon, None))
+    replicated = merged.withColumn(_GROUP, F.explode(F.array(*[F.lit(k) for k in ks])))
+    single = _Fitter(merged, grouped=False)
+    start = single.initial_centres({0: max(ks)})[0] if single.groups else []
+    fitted = _Fitter(replicated, groups=ks).lloyd({k: start[:k] for k in ks}, max_iter) if start else {}
+    centres = _centres_frame(points.sparkSession, fitted, "k", T.IntegerType())
+    positions = replicated.select(
+        F.col(_GROUP).alias("k"),
+        (F.col("u") / UNITS_PER_DEGREE).alias("latitude"),
+        (F.col("v") / UNITS_PER_DEGREE).alias("longitude"),
+        "w",
+    )
+    labelled = assign_clusters_by_group(positions, centres, "k")
     with_centre = labelled.join(
         _broadcast_if_small(centres.withColumnRenamed("latitude", "clat").withColumnRenamed("longitude", "clon")),
         ["k", "cluster"],
     )
     dx = F.col("latitude") - F.col("clat")
     dy = F.col("longitude") - F.col("clon")
-    inertia = with_centre.groupBy("k").agg(F.sum(dx * dx + dy * dy).alias("inertia"))
+    inertia = with_centre.groupBy("k").agg(F.sum(F.col("w") * (dx * dx + dy * dy)).alias("inertia"))
     n_clusters = centres.groupBy("k").agg(F.count(F.lit(1)).cast("int").alias("n_clusters"))
-    sil = silhouette_by_group(labelled, "k")
+    sil = silhouette_by_group(labelled, "k", "w")
     ks_df = points.sparkSession.createDataFrame([(k,) for k in ks], "k int")
     scored = (
         ks_df.join(n_clusters, "k", "left")

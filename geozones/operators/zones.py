@@ -41,6 +41,14 @@ def danger_points(labelled: DataFrame, sparse: DataFrame) -> DataFrame:
     return labelled.join(F.broadcast(sparse.select("cluster")), "cluster", "left_semi")
 
 
+def danger_points_by_group(labelled: DataFrame, group: str, q: float = 0.25) -> DataFrame:
+    """Points of each group's own sparse clusters, with cluster_size and the group's threshold."""
+    sizes = labelled.groupBy(group, "cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    thresholds = sizes.groupBy(group).agg(F.percentile("cluster_size", F.lit(q)).alias("threshold"))
+    flagged = sizes.join(thresholds, group).where(F.col("cluster_size") <= F.col("threshold"))
+    return labelled.join(flagged, [group, "cluster"])
+
+
 def center_markers(centres: DataFrame, label: str = MARKER_LABEL) -> DataFrame:
     """One marker per centre, flagged or not: cluster, latitude, longitude, label."""
     return centres.select("cluster", "latitude", "longitude", F.lit(label).alias("label"))
