@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geozones.functions.geo import valid_position
 from geozones.functions.tags import has_tag
-from geozones.operators import cells, changes, clustering, documents, elements, history, proximity, roads, zones
+from geozones.operators import cells, changes, clustering, documents, elements, history, network, proximity, roads, zones
 from geozones.operators import regions as regions_ops
 from geozones.plans import analysis, ingest, node_state
 from geozones.session import materialise, new_work_dir
@@ -261,7 +261,7 @@ def approx_signal_count_per_region(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elements.latest_elements(_osm(spark, data_dir))
+    return elements.current_roads(_osm(spark, data_dir))
 
 
 def way_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,8 +300,13 @@ def low_road_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dangling_way_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Way members that name nodes absent from the dump."""
-    osm = _osm(spark, data_dir)
-    return roads.dangling_way_refs(elements.latest_elements(osm), osm)
+    return roads.dangling_way_refs(_current(spark, data_dir), _osm(spark, data_dir))
+
+
+def road_network_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected pieces of the road network, with their ways, nodes, length and signals."""
+    road = roads.road_ways(_current(spark, data_dir))
+    return network.road_network_pieces(road, way_lengths(spark, data_dir), signal_points(spark, data_dir))
 
 
 def signals_per_road_km(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,10 +511,13 @@ def signals_of(live: DataFrame) -> DataFrame:
     ).select("element_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
 
 
+def _incremental_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals_of(changes.apply_changes(_osm(spark, data_dir), _changes(spark, data_dir)))
+
+
 def incremental_danger_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Danger points recomputed on the node state after the change feed."""
-    live = changes.apply_changes(_osm(spark, data_dir), _changes(spark, data_dir))
-    danger, _, _ = zones.danger_zones(materialise(signals_of(live)), K, Q, MAX_ITER)
+    danger, _, _ = zones.danger_zones(materialise(_incremental_points(spark, data_dir)), K, Q, MAX_ITER)
     return danger.select("element_id", "latitude", "longitude", "cluster")
 
 

@@ -93,6 +93,24 @@ def latest_elements(elements: DataFrame, columns: list[str] | None = None) -> Da
     return current.where(F.col("visible")).drop("visible")
 
 
+def current_roads(elements: DataFrame, key: str = SIGNAL_KEY) -> DataFrame:
+    """Current nodes and ways with no more than road measures need.
+
+    Output: element_type, element_id, lat, lon (null for ways), node_refs (null for nodes), tags (of
+    ways, the entry of `key` alone; null for nodes).  Nodes and ways are reduced apart, so neither
+    tags nor member lists travel with node positions.
+    """
+    order = ["element_id", "version", "source_file", "visible"]
+    nodes = elements.where(F.col("element_type") == "node").select(*order, "lat", "lon")
+    tag = F.filter("tags", lambda t: t["key"] == F.lit(key)).alias("tags")
+    ways = elements.where(F.col("element_type") == "way").select(*order, "node_refs", tag)
+    nodes = pick_current(nodes, ["element_id"], ["visible", "lat", "lon"]).where("visible")
+    ways = pick_current(ways, ["element_id"], ["visible", "node_refs", "tags"]).where("visible")
+    nodes = nodes.select(F.lit("node").alias("element_type"), "element_id", "lat", "lon")
+    ways = ways.select(F.lit("way").alias("element_type"), "element_id", "node_refs", "tags")
+    return nodes.unionByName(ways, allowMissingColumns=True)
+
+
 def signal_points(elements: DataFrame) -> DataFrame:
     """Current traffic-signal nodes with valid positions: element_id, latitude, longitude.
 
@@ -162,20 +180,21 @@ def select_road_features(
     current node (tagged or not) inside the box.  Output: element_type,
     element_id, version; each selected element once.
     """
-    keys = list(keys)
-    current = latest_elements(elements, ["version", "lat", "lon", "node_refs", "tags"])
-    has_key = F.coalesce(F.exists("tags", lambda t: t["key"].isin(keys)), F.lit(False))
-    nodes_in_box = current.where(
-        (F.col("element_type") == "node") & in_box("lat", "lon", south, west, north, east)
-    )
-    tagged_nodes = nodes_in_box.where(has_key).select("element_type", "element_id", "version")
-    ways = current.where((F.col("element_type") == "way") & has_key)
-    members = ways.select("element_id", F.explode("node_refs").alias("node_id")).distinct()
-    touching = members.join(
-        nodes_in_box.select(F.col("element_id").alias("node_id")), "node_id", "left_semi"
-    ).select("element_id").distinct()
-    selected_ways = ways.join(touching, "element_id", "left_semi").select("element_type", "element_id", "version")
-    return tagged_nodes.unionByName(selected_ways)
+    has_key = F.coalesce(F.exists("tags", lambda t: t["key"].isin(list(keys))), F.lit(False)).alias("has_key")
+    order = ["element_id", "version", "source_file", "visible"]
+    inside = in_box("lat", "lon", south, west, north, east).alias("inside")
+    nodes = elements.where(F.col("element_type") == "node").select(*order, inside, has_key)
+    nodes_in_box = pick_current(nodes, ["element_id"], ["version", "visible", "inside", "has_key"]).where("visible AND inside")
+    members = F.when(has_key, F.col("node_refs")).alias("members")
+    ways = elements.where(F.col("element_type") == "way").select(*order, members)
+    ways = pick_current(ways, ["element_id"], ["version", "visible", "members"]).where("visible AND members IS NOT NULL")
+    listed = ways.select("element_id", "version", F.explode("members").alias("node_id")).distinct()
+    touching = listed.join(nodes_in_box.select(F.col("element_id").alias("node_id")), "node_id", "left_semi")
+    selected = [
+        nodes_in_box.where("has_key").select(F.lit("node").alias("element_type"), "element_id", "version"),
+        touching.select(F.lit("way").alias("element_type"), "element_id", "version").distinct(),
+    ]
+    return selected[0].unionByName(selected[1])
 
 
 def current_node_tags(elements: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +166,20 @@ def test_start_on_a_grid_with_many_equal_distances():
     ties = [[25.0, 3, 4], [25.0, 4, 3], [25.0, 5, 0]]
     assert not _extend_from_candidates(ties, 3, centres, 10)
     assert centres == [(0, 0), (3, 4)]
+
+
+def test_sweep_inertia_equals_brute_force(spark):
+    rng = np.random.default_rng(8)
+    points = [(40 + round(a, 4), -3 + round(b, 4)) for a, b in rng.random((60, 2)).tolist()]
+    points += points[:25]
+    found = clustering.sweep_k(spark.createDataFrame(points, "latitude double, longitude double"), (2, 5)).collect()
+    for row in found:
+        centres = fit_brute_force(points, row.k, 300)
+        nearest = [min((a - u) ** 2 + (b - v) ** 2 for _, u, v in centres) for a, b in points]
+        assert row.n_clusters == row.k and math.isclose(row.inertia, sum(nearest), rel_tol=1e-6)
+
+
+def test_markers(spark):
+    centres = spark.createDataFrame([(0, 40.5, -3.25), (1, 41.0, -4.0)], "cluster int, latitude double, longitude double")
+    found = sorted(tuple(r) for r in zones.center_markers(centres).collect())
+    assert found == [(0, 40.5, -3.25, "Cluster Center"), (1, 41.0, -4.0, "Cluster Center")]

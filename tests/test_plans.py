@@ -45,3 +45,12 @@ def test_multizoom_scans_once(spark, sf001, capsys):
 def test_region_counts_use_an_equi_join(spark, sf001, capsys):
     plan = _plan(jobs.region_signal_counts(spark, sf001), capsys)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_node_positions_travel_without_tags_and_members(spark, sf001, capsys):
+    for job in (jobs.way_lengths, jobs.way_members, jobs.select_road_features):
+        plan = _plan(job(spark, sf001), capsys)
+        nodes = [part for part in plan.split("\n\n") if "Scan parquet" in part and "EqualTo(element_type,node)" in part]
+        assert nodes and all("node_refs" not in part for part in nodes)
+        if job is not jobs.select_road_features:  # which picks nodes by their tags, and keeps a flag
+            assert all("tags" not in part for part in nodes)
