@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geozones.llm.text_arrays import text_blocks
@@ -29,7 +29,6 @@ BITS = 1 << 15
 ORDERS = (1, 2, 3, 4)
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.full(256, 32, np.uint32)
 _FOLD[0x80:] = np.arange(0x80, 0x100)
 for _c in range(ord("a"), ord("z") + 1):
@@ -59,27 +58,34 @@ def presence_vectors(column: pa.Array) -> Iterator[np.ndarray]:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [np.packbits(row > 0).tobytes() for rows in presence_vectors(batch.column("text")) for row in rows]
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], names=["lang", "bits"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("lang"), batch.column("place"), pa.array(rows, pa.binary())], names=["lang", "place", "bits"]
+        )
 
 
 def learn(labelled: DataFrame, text_col: str, lang_col: str, order: Column) -> tuple[list[str], np.ndarray]:
-    """Languages and their weights per presence bit, from a sample fixed by `order`.
+    """Languages and their weights per presence bit, from a sample fixed by `order`, a 64-bit hash.
 
     Each language gives its first texts by `order`, so the sample is the same on
-    every run and holds every language.  Only presence bits reach the driver, 4 KB
-    a text.
+    every run and holds every language.  Only texts that a share of the hash's range
+    lets through are looked at, about four times as many as are needed, and of
+    these presence bits alone travel, 4 KB a text.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), order.alias("place")
     )
-    languages = [r["lang"] for r in usable.select("lang").distinct().orderBy("lang").collect()]
+    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     if not languages:
         return [], np.zeros((BITS, 0), np.float32)
     each = max(4, SAMPLE_TEXTS // len(languages))
-    sample = []
-    for lang in languages:
-        chosen = usable.where(F.col("lang") == lang).select("lang", "place", "text").orderBy("place").limit(each)
-        sample += chosen.mapInArrow(_pack, "lang string, bits binary").collect()
+    last = {lang: min(2**63 - 1, int(2**64 * 4 * (each + 16) / n) - 2**63) for lang, n in counts.items()}
+    limits = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])
+    near = usable.where(F.col("place") <= F.element_at(limits, F.col("lang")))
+    packed = near.mapInArrow(_pack, "lang string, place long, bits binary")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "bits"))
+    sample = packed.withColumn("rank", rank).where(F.col("rank") <= each).collect()
+    sample.sort(key=lambda r: (r["lang"], r["rank"]))
     packed = [np.frombuffer(r["bits"], np.uint8) for r in sample]
 
     def vectors(part: list[np.ndarray]) -> np.ndarray:
@@ -117,7 +123,7 @@ def identify(
             best, score = np.full(len(text), len(languages)), np.zeros(len(text))
             if languages:
                 values = np.concatenate([rows @ shared.value for rows in presence_vectors(text)] or [np.zeros((0, 1))])
-                known = np.fromiter((bool(_LETTER.search(t.as_py() or "")) for t in text), bool, len(text))
+                known = np.fromiter((any(map(str.isalpha, t.as_py() or "")) for t in text), bool, len(text))
                 best = np.where(known, values.argmax(1), best)
                 score = np.where(known, np.clip(values.max(1), 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays(

@@ -32,3 +32,41 @@ def test_encoded_texts_keep_the_training_order(spark, tmp_path):
     found = corpus_pipeline.encode_pieces(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").collect()
     chunks = sorted((r.position, r.chunk, r.doc_id) for r in found)
     assert chunks == [(0, 0, 5), (1, 0, 2), (1, 1, 2), (2, 0, 9), (3, 0, 2), (3, 1, 2), (4, 0, 1)]
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """All stages, on columns with names that stages use inside; finished stages leave no working tables."""
+    import random
+
+    pick = random.Random(6)
+    words = [f"{a}{b}" for a in ("riv", "sto", "clou", "mount", "hou") for b in ("er", "ne", "d", "ain", "se", "ly")]
+    texts = {k: " ".join(pick.choices(words, k=60)) for k in range(12)}
+    texts |= {20: texts[3], 21: texts[4] + " end", 22: "12 34", 23: None, 24: ""}
+    rows = [(k, text, "en" if k % 3 else None, "ab"[k % 2], 0.5, "x", k, "y", "z") for k, text in texts.items()]
+    names = "score double, lang_pred string, position int, _row string, _due string"
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, {names}")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    made, read = [], docs
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        result = stage(spark, read, str(tmp_path))
+        if k < 4:
+            assert result.columns == docs.columns
+        result.write.parquet(f"{tmp_path}/{k}")
+        read = spark.read.parquet(f"{tmp_path}/{k}")
+        made += [path for left in corpus_pipeline._left.values() for path in left]
+    kept = spark.read.parquet(f"{tmp_path}/2")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, *range(4, 12), 20]
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == sorted(tuple(r) for r in read.collect())
+    assert {r.doc_id for r in found} <= {r.doc_id for r in kept.collect()}
+    positions = sorted({r.position for r in found})
+    assert positions == list(range(len(positions))) and len(positions) >= 10
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    exists = lambda p: hadoop.Path(p).getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop.Path(p))
+    assert made and not any(map(exists, made))
+
+
+def test_signs_are_no_letters(spark):
+    rows = [(1, "½ ²", None, "a"), (2, "a½", None, "a")]
+    found = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert [r.doc_id for r in found] == [2]
