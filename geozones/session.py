@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +51,28 @@ def materialise(df):
     return df.checkpoint(eager=True)
 
 
+_tables: ContextVar[list[str] | None] = ContextVar("tables", default=None)
+
+
+@contextmanager
+def recorded_tables() -> Iterator[list[str]]:
+    """The paths of all tables that `write_table` makes inside the block."""
+    made: list[str] = []
+    outer = _tables.set(made)
+    try:
+        yield made
+    finally:
+        _tables.reset(outer)
+
+
+def remove_tables(spark: SparkSession, made: list[str]) -> None:
+    """Delete recorded tables that no result still to be computed needs, and empty the list."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    while made:
+        path = hadoop.Path(made.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_table(df):
     """Write `df` once to the shared folder as Parquet and continue from that table.
 
@@ -56,5 +81,7 @@ def write_table(df):
     partitions are not kept.
     """
     path = new_work_dir(df.sparkSession, "tables")
+    if (made := _tables.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
