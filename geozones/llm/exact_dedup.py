@@ -1,10 +1,10 @@
 """Exact deduplication by deterministic block naming.
 
 Texts are cut into fixed-size blocks of UTF-8 bytes.  Equal blocks get one
-integer name, then adjacent names are paired and each distinct pair is named
-again, until every text is down to a single name.  Names stand for whole
-contents, never for digests, so two texts share an identity exactly when they
-are equal, whatever their length.
+name, then adjacent names are paired and each distinct pair is named again,
+until every text is down to a single name.  A name says where its content stands
+first, in three integers: the row's two keys and the place in the text.  So names stand
+for whole contents, never for digests, and a task that is run again gives the same ones.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from geozones.session import materialise
 
 #: Bytes per block.  Long enough to keep few rows per text, short enough to sort.
 BLOCK_BYTES = 4096
+#: Stands beside the last block of an odd number.
+_NOTHING = "named_struct('doc_key', 0L, 'text_key', 0L, 'at', -1)"
+
 
 def text_identities(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
@@ -49,15 +52,15 @@ def text_identities(
         side = F.col("at") % 2
         pairs = (
             level.where("n > 1")
-            .groupBy(*KEY, "n_blocks", "n", F.floor(F.col("at") / 2).alias("half"))
+            .groupBy(*KEY, "n_blocks", "n", F.floor(F.col("at") / 2).cast("int").alias("half"))
             .agg(
                 F.max(F.when(side == 0, F.col("name"))).alias("first"),
-                F.coalesce(F.max(F.when(side == 1, F.col("name"))), F.lit(-1)).alias("second"),
+                F.coalesce(F.max(F.when(side == 1, F.col("name"))), F.expr(_NOTHING)).alias("second"),
             )
         )
         level = materialise(
-            _named(pairs, ["first", "second"]).select(
-                *KEY, "n_blocks", F.ceil(F.col("n") / 2).cast("int").alias("n"), F.col("half").alias("at"), "name"
+            _named(pairs.withColumnRenamed("half", "at"), ["first", "second"]).select(
+                *KEY, "n_blocks", F.ceil(F.col("n") / 2).cast("int").alias("n"), "at", "name"
             )
         )
         longest = (longest + 1) // 2
@@ -67,18 +70,13 @@ def text_identities(
 
 
 def _named(rows: DataFrame, content: list[str]) -> DataFrame:
-    """`rows` with `name`, an integer that equal contents share and different ones never do.
+    """`rows` with `name`, which equal contents share and different ones never do.
 
-    The name is the smallest row number holding the content.  The aggregation
-    combines copies before its shuffle, and the join back has one row per
-    content on one side, so a block that a third of all texts share can be split.
+    The name is the smallest place that holds the content.  The aggregation combines
+    copies before its shuffle, and the join back has one row per content on one side,
+    so a block that a third of all texts share can be split.
     """
-    names = (
-        rows.select(*content, F.monotonically_increasing_id().alias("row"))
-        .groupBy(*content)
-        .agg(F.min("row").alias("name"))
-    )
-    return rows.join(names, content)
+    return rows.join(rows.groupBy(*content).agg(F.min(F.struct(*KEY, "at")).alias("name")), content)
 
 
 def _judged(docs: DataFrame, id_col: str, text_col: str, block_bytes: int, row: Column) -> DataFrame:
