@@ -19,7 +19,7 @@ from geozones.operators import cells, changes, clustering, documents, elements,
 from geozones.operators import regions as regions_ops
 from geozones.plans import analysis, ingest, node_state
 from geozones.session import materialise, new_work_dir
-from geozones.sources import extracts, sinks, tables
+from geozones.sources import extracts, geojson, sinks, tables
 
 K = 20
 MAX_ITER = 300
@@ -359,6 +359,11 @@ def signal_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signal_gap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zoom-12 cells ranked by their busy junctions without a signal within 250 m."""
+    return cells.ranked_cells(signal_coverage_gaps(spark, data_dir), 12, "n_junctions", "lat", "lon")
+
+
 def close_duplicate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of signal nodes within two metres of each other."""
     t = _signal_targets(spark, data_dir)
@@ -442,6 +447,15 @@ def danger_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.run_danger_zones(spark, tables.table_path(data_dir, "extract_docs"), out, K, Q, MAX_ITER)
 
 
+def danger_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The danger zones and all cluster centres as one GeoJSON file, read back by position."""
+    out = new_work_dir(spark, "danger_zone_map")
+    danger = analysis.run_danger_zones(spark, tables.table_path(data_dir, "extract_docs"), out, K, Q, MAX_ITER)
+    path = os.path.join(out, "danger_zones.geojson")
+    analysis.write_zone_map(danger, spark.read.parquet(os.path.join(out, "markers")), path)
+    return geojson.read_positions(spark, path)
+
+
 def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current raw objects re-sharded into bounded JSON documents and read back."""
     current = documents.current_raw_objects(read_extract_docs(spark, data_dir))

@@ -24,6 +24,18 @@ def cell_counts(points: DataFrame, zoom: int, lat: str = "latitude", lon: str =
     )
 
 
+def ranked_cells(points: DataFrame, zoom: int, count: str, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Non-empty cells with their number of points as `count`, and `rank`: 1 + the cells that hold more.
+
+    Cells with equal numbers share a rank, so only the distinct numbers are put in order.
+    """
+    cells = cell_counts(points, zoom, lat, lon)
+    more = Window.orderBy(F.desc("n_points")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = cells.groupBy("n_points").agg(F.count(F.lit(1)).alias("n_cells"))
+    ranks = ranks.select("n_points", (1 + F.coalesce(F.sum("n_cells").over(more), F.lit(0))).cast("int").alias("rank"))
+    return cells.join(ranks, "n_points").select("x", "y", F.col("n_points").alias(count), "rank")
+
+
 def heat_cells(points: DataFrame, zoom: int = 12, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Density layer: zoom, x, y, n_points; counts sum to the input row count."""
     return cell_counts(points, zoom, lat, lon).select(F.lit(zoom).alias("zoom"), "x", "y", "n_points")

@@ -21,9 +21,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geozones.operators import cells, documents, zones
+from geozones.operators import cells, documents, outlines, zones
 from geozones.session import materialise
-from geozones.sources import extracts, schemas
+from geozones.sources import extracts, geojson, schemas
 
 
 def analysis_points(readable: DataFrame) -> DataFrame:
@@ -70,3 +70,12 @@ def run_danger_zones(
     for name in ("labelled", "centres", "danger", "heat_cells", "markers"):
         tables[name].write.mode("overwrite").parquet(os.path.join(out_path, name))
     return spark.read.parquet(os.path.join(out_path, "danger"))
+
+
+def write_zone_map(danger: DataFrame, markers: DataFrame, path: str) -> None:
+    """Write one map file: the outline of every danger zone, and a marker on every cluster centre."""
+    zones_layer = outlines.zone_outlines(danger).select(
+        F.lit("zone").alias("kind"), "cluster", F.lit(None).cast("string").alias("label"), "positions"
+    )
+    marker_layer = outlines.marker_positions(markers).select(F.lit("marker").alias("kind"), "cluster", "label", "positions")
+    geojson.write_features(zones_layer.unionByName(marker_layer), path)
