@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from geozones.functions.geo import valid_position
 from geozones.functions.tags import has_tag
-from geozones.operators import cells, changes, clustering, documents, elements, history, network, proximity, roads, zones
+from geozones.operators import cells, changes, clustering, documents, elements, history, network, proximity, roads, signal_need, zones
 from geozones.operators import regions as regions_ops
 from geozones.plans import analysis, ingest, node_state
-from geozones.session import materialise, new_work_dir
+from geozones.session import materialise, new_work_dir, write_table
 from geozones.sources import extracts, geojson, sinks, tables
 
 K = 20
@@ -315,6 +315,21 @@ def signals_per_road_km(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions_ops.signals_per_road_km(signal_points(spark, data_dir), seg, tables.read_regions(spark, data_dir))
 
 
+def signal_need_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a traffic signal at every junction, by models that have not seen it.
+
+    The model of all junctions and the quality on unseen ones are written beside the scores.
+    """
+    road = roads.road_ways(_current(spark, data_dir))
+    described = write_table(signal_need.describe_junctions(junction_nodes(spark, data_dir), road))
+    scored = write_table(signal_need.score_out_of_fold(described))
+    out = new_work_dir(spark, "signal_need_scores")
+    signal_need.score_quality(scored).write.parquet(os.path.join(out, "quality"))
+    if not described.isEmpty():
+        signal_need.fit_need_model(described).write().save(os.path.join(out, "model"))
+    return scored.select("node_id", (F.col("label") == 1).alias("is_signal"), "score")
+
+
 def _signal_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_points(spark, data_dir).select(
         F.col("element_id").alias("t_id"), F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon")
