@@ -39,8 +39,8 @@ MAX_BROADCAST_CENTRES = 200_000
 # Largest number of centres (groups x k) passed to a pass as one literal map.
 MAX_LITERAL_CENTRES = 20_000
 _GROUP = "_g"
-# Whole numbers for sums over any number of points.
-_EXACT = "decimal(28,0)"
+# Large whole numbers are summed as two parts, the lower of so many bits, so that neither sum overflows.
+_LOW_BITS = 20
 
 CENTRES_SCHEMA = T.StructType(
     [
@@ -61,6 +61,16 @@ def _weighted_units(points: DataFrame, lat: str, lon: str, group: str | None) ->
     )
 
 
+def _exact_sum(value: Column) -> Column:
+    """struct(high, low), the sum of 64-bit integers in two parts; see `_whole`."""
+    low = value.bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
+    return F.struct(F.sum(F.shiftright(value, _LOW_BITS)).alias("high"), F.sum(low).alias("low"))
+
+
+def _whole(parts) -> int:
+    return (parts["high"] << _LOW_BITS) + parts["low"]
+
+
 def _sq(u: Column, v: Column, cu, cv) -> Column:
     du = u.cast("double") - (cu if isinstance(cu, Column) else F.lit(float(cu)))
     dv = v.cast("double") - (cv if isinstance(cv, Column) else F.lit(float(cv)))
@@ -235,8 +245,8 @@ class _Fitter:
             du = F.col("u") - F.element_at(origin_u, F.col(_GROUP))
             dv = F.col("v") - F.element_at(origin_v, F.col(_GROUP))
             sums = scored.groupBy(_GROUP, F.col("_near.id").alias("c")).agg(
-                F.sum((du * F.col("w")).cast(_EXACT)).alias("su"),
-                F.sum((dv * F.col("w")).cast(_EXACT)).alias("sv"),
+                _exact_sum(du * F.col("w")).alias("su"),
+                _exact_sum(dv * F.col("w")).alias("sv"),
                 F.sum("w").alias("n"),
             )
             moved = {g: list(centres[g]) for g in active}
@@ -244,8 +254,8 @@ class _Fitter:
                 g, n = r[_GROUP], r["n"]
                 ou, ov = origin[g]
                 moved[g][r["c"]] = (
-                    float(Fraction(ou * n + int(r["su"]), n)),
-                    float(Fraction(ov * n + int(r["sv"]), n)),
+                    float(Fraction(ou * n + _whole(r["su"]), n)),
+                    float(Fraction(ov * n + _whole(r["sv"]), n)),
                 )
             for g in list(active):
                 shift = max(math.hypot(a[0] - b[0], a[1] - b[1]) for a, b in zip(moved[g], centres[g]))

@@ -183,3 +183,9 @@ def test_markers(spark):
     centres = spark.createDataFrame([(0, 40.5, -3.25), (1, 41.0, -4.0)], "cluster int, latitude double, longitude double")
     found = sorted(tuple(r) for r in zones.center_markers(centres).collect())
     assert found == [(0, 40.5, -3.25, "Cluster Center"), (1, 41.0, -4.0, "Cluster Center")]
+
+
+def test_sums_larger_than_64_bits(spark):
+    values = [2**62, 2**62 + 5, 2**62 - 1, -7, -(2**40) - 3]
+    total = spark.createDataFrame([(v,) for v in values], "v long").agg(clustering._exact_sum(F.col("v")).alias("s")).first()
+    assert clustering._whole(total.s) == sum(values)
