@@ -309,6 +309,16 @@ def road_network_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.road_network_pieces(road, way_lengths(spark, data_dir), signal_points(spark, data_dir))
 
 
+def zone_infrastructure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals, signs and road length of every zone."""
+    points = _points(spark, data_dir)
+    signs = elements.tagged_points(_osm(spark, data_dir), "traffic_sign")
+    _, _, seg = _segments(spark, data_dir)
+    middle = [((F.col(f"{c}1") + F.col(f"{c}2")) / 2).alias(name) for c, name in (("lat", "latitude"), ("lon", "longitude"))]
+    centres = clustering.fit_centers(points, K, MAX_ITER)
+    return zones.infrastructure_profile(centres, points, signs, seg.select(*middle, "length_m"), Q)
+
+
 def signals_per_road_km(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals per kilometre of road in each district."""
     _, _, seg = _segments(spark, data_dir)

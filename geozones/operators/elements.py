@@ -112,9 +112,14 @@ def current_roads(elements: DataFrame, key: str = SIGNAL_KEY) -> DataFrame:
 
 
 def signal_points(elements: DataFrame) -> DataFrame:
-    """Current traffic-signal nodes with valid positions: element_id, latitude, longitude.
+    """Current traffic-signal nodes with valid positions: element_id, latitude, longitude."""
+    return tagged_points(elements, SIGNAL_KEY, SIGNAL_VALUE)
 
-    Only the flag `is_signal` travels through the shuffle, not the tag list.
+
+def tagged_points(elements: DataFrame, key: str, value: str | None = None) -> DataFrame:
+    """Current nodes that carry a tag and have valid positions: element_id, latitude, longitude.
+
+    Only a flag for the tag travels through the shuffle, not the tag list.
     """
     nodes = elements.where(F.col("element_type") == "node").select(
         "element_id",
@@ -123,10 +128,10 @@ def signal_points(elements: DataFrame) -> DataFrame:
         "visible",
         "lat",
         "lon",
-        has_tag("tags", SIGNAL_KEY, SIGNAL_VALUE).alias("is_signal"),
+        has_tag("tags", key, value).alias("is_tagged"),
     )
-    current = pick_current(nodes, ["element_id"], ["visible", "lat", "lon", "is_signal"])
-    return current.where(F.col("visible") & F.col("is_signal") & valid_position("lat", "lon")).select(
+    current = pick_current(nodes, ["element_id"], ["visible", "lat", "lon", "is_tagged"])
+    return current.where(F.col("visible") & F.col("is_tagged") & valid_position("lat", "lon")).select(
         "element_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude")
     )
 

@@ -71,6 +71,31 @@ def danger_zones(
     return danger_points(labelled, sparse), labelled, centres
 
 
+def infrastructure_profile(
+    centres: DataFrame, signals: DataFrame, signs: DataFrame, segments: DataFrame, q: float = 0.25
+) -> DataFrame:
+    """What lies nearest to each centre: signals, signs and kilometres of road, zeros included.
+
+    All three inputs have latitude and longitude, `segments` also length_m.  Output: cluster,
+    n_signals, n_signs, road_km, signals_per_km and signs_per_km (null without roads), is_danger.
+    """
+    from geozones.operators.clustering import nearest_centre
+
+    cluster = nearest_centre(centres).alias("cluster")
+    n = F.count(F.lit(1))
+    of_signals = signals.groupBy(cluster).agg(n.alias("n_signals"))
+    of_signs = signs.groupBy(cluster).agg(n.alias("n_signs"))
+    of_roads = segments.groupBy(cluster).agg((F.sum("length_m") / 1000).alias("road_km"))
+    sparse = sparse_clusters(of_signals.withColumnRenamed("n_signals", "size"), q).select("cluster", F.lit(True).alias("is_danger"))
+    found = centres.select("cluster")
+    for part in (of_signals, of_signs, of_roads, sparse):
+        found = found.join(part, "cluster", "left")
+    found = found.fillna(0, ["n_signals", "n_signs", "road_km"]).fillna(False, ["is_danger"])
+    per_km = lambda count: F.when(F.col("road_km") > 0, F.col(count) / F.col("road_km"))
+    rates = [per_km("n_signals").alias("signals_per_km"), per_km("n_signs").alias("signs_per_km")]
+    return found.select("cluster", "n_signals", "n_signs", "road_km", *rates, "is_danger")
+
+
 def danger_zone_summary(
     sparse: DataFrame, centres: DataFrame, danger: DataFrame, zoom: int = 12
 ) -> DataFrame:
