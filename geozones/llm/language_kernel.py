@@ -10,7 +10,6 @@ matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
