@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from geozones.functions.geo import valid_position
 from geozones.functions.tags import has_tag
-from geozones.operators import cells, changes, clustering, documents, elements, history, network, proximity, roads, signal_need, zones
+from geozones.operators import cells, changes, clustering, density, documents, elements, field_profile, history, network, proximity, roads, signal_need, zones
 from geozones.operators import regions as regions_ops
 from geozones.plans import analysis, ingest, node_state
 from geozones.session import materialise, new_work_dir, write_table
-from geozones.sources import extracts, geojson, sinks, tables
+from geozones.sources import clustered, extracts, geojson, sinks, tables
 
 K = 20
 MAX_ITER = 300
@@ -57,6 +57,14 @@ def filter_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("element_id", "element_type", "version", "lat", "lon")
 
 
+def clustered_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk dump stored by position, and how few of its files each region's box reads."""
+    path = new_work_dir(spark, "clustered_elements")
+    rows = _osm(spark, data_dir)
+    clustered.write_clustered(rows, path)
+    return clustered.count_by_region(spark, path, rows.schema, tables.read_regions(spark, data_dir))
+
+
 def latest_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every element, deleted ones dropped."""
     return elements.latest_elements(_osm(spark, data_dir))
@@ -176,6 +184,11 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_outliers(labelled, centres, clustering.cluster_spread(labelled, centres))
 
 
+def density_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal points with the dense area (five signals within 500 m) that each belongs to."""
+    return density.density_zones(signal_points(spark, data_dir), 500.0, 5)
+
+
 def sweep_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette for k in 5..30 and the best k."""
     return clustering.sweep_k(signal_points(spark, data_dir), (5, 10, 15, 20, 25, 30), MAX_ITER)
@@ -428,6 +441,11 @@ def quarantine_extract_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select("doc_id", "object_path", "http_status", "reason")
 
 
+def extract_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that readable documents carry, how they are written, and whether the schema takes them."""
+    return field_profile.extract_field_profile(_raw(spark, data_dir))
+
+
 def current_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest readable document of every object path."""
     return documents.current_raw_object_summary(documents.current_raw_objects(read_extract_docs(spark, data_dir)))
