@@ -387,6 +387,13 @@ def approx_nearest_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("q_id").alias("node_id"), F.col("t_id").alias("signal_id"), "distance_m")
 
 
+def signal_road_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest traffic signal of every junction along the roads, and how far it is."""
+    signals = write_table(signal_points(spark, data_dir))
+    stops = network.road_stops(_current(spark, data_dir), signals)
+    return network.signal_road_distance(junction_nodes(spark, data_dir), stops, signals)
+
+
 def signal_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy junctions (3+ roads) with no signal within 250 m."""
     busy = _unsignalled_junctions(spark, data_dir).where(F.col("n_ways") >= 3)

@@ -1,11 +1,13 @@
-"""Connectivity of the road network: which roads can be reached from which."""
+"""Connectivity of the road network: which roads can be reached from which, and how far it is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geozones.functions.geo import haversine_m, valid_position
 from geozones.operators.components import connected_components
+from geozones.operators.roads import road_ways, way_members
 from geozones.session import write_table
 
 
@@ -37,3 +39,75 @@ def road_network_pieces(roads: DataFrame, lengths: DataFrame, signals: DataFrame
     inside = placed.groupBy("piece_id").agg(F.count(F.lit(1)).alias("n_nodes"), F.count("signal").alias("n_signals"))
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_nodes", "n_signals")]
     return ways.join(inside, "piece_id", "left").select("piece_id", "n_ways", counts[0], "length_m", counts[1])
+
+
+#: Road lengths are added as whole nanometres, so that a route's length never depends on the order of adding.
+_PER_METRE = 10**9
+
+
+def road_stops(current: DataFrame, signals: DataFrame) -> DataFrame:
+    """Places where a route can start, end or change ways: line, along, node_id.
+
+    A line is a run of a road way's members with valid positions, `along` the length of road from the
+    way's first member in nanometres.  Only signals and nodes listed more than once are kept; all
+    others merely add to the lengths between them.
+    """
+    ways = road_ways(current).select("way_id")
+    members = way_members(current).join(ways, "way_id", "left_semi").withColumn("placed", valid_position("lat", "lon"))
+    by_way = Window.partitionBy("way_id").orderBy("pos")
+    before = [F.lag(c).over(by_way).alias(f"{c}_before") for c in ("lat", "lon", "placed")]
+    step = F.when(F.col("placed") & F.col("placed_before"), haversine_m("lat_before", "lon_before", "lat", "lon"))
+    steps = members.select("*", *before).withColumn("step", F.coalesce(F.round(step * _PER_METRE).cast("long"), F.lit(0)))
+    stops = steps.select(
+        "node_id",
+        "placed",
+        F.struct("way_id", F.count_if(~F.col("placed")).over(by_way).alias("part")).alias("line"),
+        F.sum("step").over(by_way).alias("along"),
+    ).where("placed")
+    stops = write_table(stops.drop("placed"))
+    shared = stops.groupBy("node_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node_id")
+    kept = shared.union(signals.select("element_id")).distinct()
+    return write_table(stops.join(kept, "node_id", "left_semi"))
+
+
+def _along_lines(stops: DataFrame, reached: DataFrame) -> DataFrame:
+    """node_id, best (metres in nanometres, signal): the nearest signal of all stops, along one line from those reached."""
+    ahead = Window.partitionBy("line").orderBy("along").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    back = Window.partitionBy("line").orderBy(F.desc("along")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known, along = F.col("best").isNotNull(), F.col("along")
+
+    def nearest(sign: int, window):
+        """Least distance plus way to go, of the stops on one side."""
+        start = F.struct((F.col("best.far") + sign * along).alias("far"), F.col("best.signal_id").alias("signal_id"))
+        return F.min(F.when(known, start)).over(window)
+
+    def arrived(side: str, sign: int):
+        there = F.struct((F.col(f"{side}.far") + sign * along).alias("far"), F.col(f"{side}.signal_id").alias("signal_id"))
+        return F.when(F.col(side).isNotNull(), there)
+
+    rows = stops.join(reached, "node_id", "left").withColumn("ahead", nearest(-1, ahead)).withColumn("back", nearest(1, back))
+    rows = rows.select("node_id", F.least(arrived("ahead", 1), arrived("back", -1)).alias("best"))
+    return rows.groupBy("node_id").agg(F.min("best").alias("best"))
+
+
+def signal_road_distance(junctions: DataFrame, stops: DataFrame, signals: DataFrame) -> DataFrame:
+    """node_id, distance_m, signal_id: the nearest signal of every junction by road, nulls where no road leads to one.
+
+    All signals spread at once.  A turn carries distances along whole ways, in both directions, and
+    from one way to the next where they share a node; only ways with a node that came nearer in the
+    last turn take part.  So there are as many turns as a shortest route has ways, not nodes.
+    """
+    start = F.struct(F.lit(0).cast("bigint").alias("far"), F.col("element_id").alias("signal_id"))
+    reached = write_table(signals.select(F.col("element_id").alias("node_id"), start.alias("best")))
+    nearer = reached
+    while True:
+        lines = stops.join(nearer, "node_id", "left_semi").select("line").distinct()
+        found = _along_lines(stops.join(lines, "line", "left_semi"), reached).withColumnRenamed("best", "found")
+        changed = F.col("best").isNull() | (F.col("found.far") < F.col("best.far"))
+        nearer = found.join(reached, "node_id", "left").where(changed).select("node_id", F.col("found").alias("best"))
+        nearer = write_table(nearer)
+        if nearer.isEmpty():
+            break
+        reached = write_table(reached.join(nearer, "node_id", "left_anti").unionByName(nearer))
+    distance = (F.col("best.far") / _PER_METRE).alias("distance_m")
+    return junctions.select("node_id").join(reached, "node_id", "left").select("node_id", distance, F.col("best.signal_id").alias("signal_id"))
