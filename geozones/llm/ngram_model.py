@@ -2,14 +2,16 @@
 
 Counts of words and word pairs are quantised on a log scale, and the filter holds
 one entry for every level that an n-gram reaches.  A count is read back by probing
-level after level until one is missing.  The filter has a bounded size and goes to
-every worker; interpolated probabilities are computed from it where the texts are.
+level after level until one is missing.  The filter grows with the corpus and keeps
+every n-gram, however rare.  While it is small it goes to every worker, and interpolated
+probabilities are computed from it where the texts are; a larger one stays a table of
+segments, to which blocks of texts send their n-grams.  Both ways give the same scores.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +23,10 @@ from geozones.llm.segment_filter import BITS_PER_ENTRY, SegmentFilter
 from geozones.llm.text_arrays import RangeHasher, mix, text_blocks, word_bounds
 from geozones.session import materialise
 
-#: The filter stays below this size: if all n-grams seen twice need more, rarer ones are left out.
+#: Up to this size the filter is sent to every worker, beyond it n-grams are sent to the filter.
 FILTER_BYTES = 1 << 26
+#: Text per block that looks up its n-grams together.
+_BLOCK_BYTES = 1 << 23
 #: So many of the most frequent words are looked up on the workers, the others by a join.
 COMMON_WORDS = 1 << 16
 #: Token occurrences per bucket when n-grams are counted.
@@ -34,13 +38,13 @@ _LEVELS = 128
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
-    """1 for a count of 2, then one more for each factor of sqrt(2)."""
-    return np.floor(2 * np.log2(counts) + 1e-9).astype(np.int64) - 1
+    """1 for a count of 1, 2 for 2, then one more for each factor of sqrt(2)."""
+    return np.where(counts > 1, np.floor(2 * np.log2(counts) + 1e-9), 1).astype(np.int64)
 
 
 def _value(levels: np.ndarray) -> np.ndarray:
     """The smallest count of a level, 0 for level 0."""
-    return np.where(levels > 0, 2.0 ** ((levels + 1) / 2), 0.0)
+    return np.where(levels > 1, 2.0 ** (levels / 2), levels)
 
 
 def _entry(grams: np.ndarray, level: int) -> np.ndarray:
@@ -71,6 +75,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
+def _by_bucket(grams: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The buckets of sorted `grams`, in order, and where each lies."""
+    buckets, first = np.unique(grams >> _U(64 - bits), return_index=True)
+    yield from zip(buckets.tolist(), map(slice, first, [*first[1:], len(grams)]), strict=True)
+
+
 def _deal_grams(bits: int):
     """Counted words and pairs of each batch as packed arrays, one row per bucket of hashes."""
 
@@ -80,15 +90,11 @@ def _deal_grams(bits: int):
             if not grams:
                 continue
             found, counts = np.unique(np.concatenate(grams), return_counts=True)
-            edges = np.searchsorted(found >> _U(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
             rows = []
-            for bucket, (lo, hi) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                part, n = found[lo:hi], counts[lo:hi]
+            for bucket, at in _by_bucket(found, bits):
+                part, n = found[at], counts[at]
                 often = n > 1
-                if hi > lo:
-                    rows.append(
-                        (bucket, part[~often].tobytes(), part[often].tobytes(), n[often].astype(np.uint32).tobytes())
-                    )
+                rows.append((bucket, part[~often].tobytes(), part[often].tobytes(), n[often].astype(np.uint32).tobytes()))
             columns = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 3], strict=True)],
@@ -103,7 +109,7 @@ def _join(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _sum_bucket(table: pa.Table) -> pa.Table:
-    """Total counts of a bucket's n-grams; those seen once are dropped, all others keep their level."""
+    """The level of each of a bucket's n-grams, from its total count."""
     once, often = _join(table["once"], np.uint64), _join(table["often"], np.uint64)
     grams = np.concatenate([once, often])
     counts = np.concatenate([np.ones(len(once), np.int64), _join(table["n"], np.uint32).astype(np.int64)])
@@ -111,67 +117,61 @@ def _sum_bucket(table: pa.Table) -> pa.Table:
     grams, counts = grams[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
     totals = np.add.reduceat(counts, first)
-    levels = _level(np.maximum(totals, 2))
-    several = totals > 1
+    levels = _level(totals)
     return pa.table(
         {
             "bucket": table["bucket"][:1],
-            "grams": pa.array([grams[first][several].tobytes()], pa.binary()),
-            "levels": pa.array([levels[several].astype(np.uint8).tobytes()], pa.binary()),
-            "per_level": pa.array([np.bincount(levels[several], minlength=_LEVELS)], pa.list_(pa.int64())),
-            "again": pa.array([int((totals[several] - 1).sum())], pa.int64()),
+            "grams": pa.array([grams[first].tobytes()], pa.binary()),
+            "levels": pa.array([levels.astype(np.uint8).tobytes()], pa.binary()),
+            "entries": pa.array([int(levels.sum())], pa.int64()),
+            "again": pa.array([int((totals - 1).sum())], pa.int64()),
         }
     )
 
 
 @dataclass
 class NgramModel:
-    """What scoring needs: exact word counts as a table, and the filter of quantised counts."""
+    """What scoring needs: exact word counts, and the filter of quantised counts, whole or as a table."""
 
     words: DataFrame
     n_tokens: int
     n_words: int
     known_share: float
-    least_level: int
-    filter: SegmentFilter
-
-    def count(self, grams: np.ndarray) -> np.ndarray:
-        """Quantised counts, from probes of rising levels until one fails."""
-        levels = np.zeros(len(grams), np.int64)
-        open_ = np.arange(len(grams))
-        for level in range(self.least_level, _LEVELS):
-            open_ = open_[self.filter.holds(_entry(grams[open_], level))]
-            if not len(open_):
-                break
-            levels[open_] = level
-        return _value(levels)
-
-
-def learn(texts: DataFrame) -> NgramModel:
+    bucket_bits: int
+    segment_bytes: int
+    segments: DataFrame
+    filter: SegmentFilter | None
+
+
+def _levels(held: SegmentFilter, grams: np.ndarray) -> np.ndarray:
+    """The level of each n-gram, 0 if it is unknown, from probes of rising levels until one fails."""
+    levels = np.zeros(len(grams), np.uint8)
+    open_ = np.arange(len(grams))
+    for level in range(1, _LEVELS):
+        open_ = open_[held.holds(_entry(grams[open_], level))]
+        if not len(open_):
+            break
+        levels[open_] = level
+    return levels
+
+
+def learn(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> NgramModel:
     """Count words and pairs of the `text` column of all rows and build the filter.
 
     An empty table gives a model that knows no word.  Null texts count as empty,
-    that is as one end.
+    that is as one end.  `filter_bytes` only decides how scoring reaches the filter.
     """
     texts = texts.select("text")
     words = materialise(texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
-    bits = min(16, max(4, math.ceil(math.log2(total["n"] / _BUCKET_TOKENS + 1))))
+    bits = max(4, math.ceil(math.log2(total["n"] / _BUCKET_TOKENS + 1)))
     counted = materialise(
         texts.mapInArrow(_deal_grams(bits), "bucket int, once binary, often binary, n binary")
         .groupBy("bucket")
-        .applyInArrow(_sum_bucket, "bucket int, grams binary, levels binary, per_level array<bigint>, again bigint")
+        .applyInArrow(_sum_bucket, "bucket int, grams binary, levels binary, entries bigint, again bigint")
     )
-    sums = counted.agg(
-        F.sum("again").alias("again"), *[F.coalesce(F.sum(F.col("per_level")[k]), F.lit(0)).alias(f"l{k}") for k in range(_LEVELS)]
-    ).first()
-    grams = np.array(sums[1:], np.int64)
-    least = 1
-    # Entries of an n-gram at level q: one for each level from the least to q.
-    entries = lambda least: int((grams[least:] * np.arange(1, _LEVELS - least + 1)).sum())
-    while entries(least) * BITS_PER_ENTRY > 8 * FILTER_BYTES:
-        least += 1
-    segment = max(64, math.ceil(entries(least) * BITS_PER_ENTRY * 1.05 / 8 / 2**bits))
+    sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("entries", "again")]).first()
+    segment = max(64, math.ceil(sums["entries"] * BITS_PER_ENTRY * 1.05 / 8 / 2**bits))
     empty = SegmentFilter(bits, segment, np.zeros(0, np.uint8))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,53 +179,94 @@ def learn(texts: DataFrame) -> NgramModel:
             segments = []
             for g, q in zip(batch.column("grams"), batch.column("levels"), strict=True):
                 g, q = np.frombuffer(g.as_buffer(), np.uint64), np.frombuffer(q.as_buffer(), np.uint8)
-                held = [_entry(g[q >= level], level) for level in range(least, int(q.max(initial=0)) + 1)]
+                held = [_entry(g[q >= level], level) for level in range(1, int(q.max(initial=0)) + 1)]
                 segments.append(empty.fill_segment(np.concatenate(held or [g[:0]])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("bucket"), pa.array(segments, pa.binary())], names=["bucket", "segment"]
             )
 
-    full = SegmentFilter(bits, segment)
-    parts = counted.select("bucket", "grams", "levels").mapInArrow(fill, "bucket int, segment binary")
-    for row in parts.toLocalIterator():
-        full.data[row["bucket"] * segment : (row["bucket"] + 1) * segment] = np.frombuffer(row["segment"], np.uint8)
+    segments = counted.select("bucket", "grams", "levels").mapInArrow(fill, "bucket int, segment binary")
+    full = None
+    if segment << bits <= filter_bytes:
+        full = SegmentFilter(bits, segment)
+        for row in segments.toLocalIterator():
+            full.data[row["bucket"] * segment : (row["bucket"] + 1) * segment] = np.frombuffer(row["segment"], np.uint8)
     # Repeats of pairs only: those of words are known from their exact counts.
-    again = (sums["again"] or 0) - (total["n"] - total["words"])
-    return NgramModel(words, total["n"], total["words"], again / max(1, total["n"]), least, full)
+    again = sums["again"] - (total["n"] - total["words"])
+    return NgramModel(words, total["n"], total["words"], again / max(1, total["n"]), bits, segment, segments, full)
 
 
-def _score(model: NgramModel, shared):
-    """Number of tokens and model score of every text."""
+def _chances(model: NgramModel):
+    """Function of (texts, level of n-grams) that gives each text's number of tokens and score."""
     floor = model.n_tokens + model.n_words + 1
     # Leaving one occurrence out, so many n-grams are known from the rest of the corpus.
     trust = min(0.9, model.known_share)
 
-    def counts(grams: np.ndarray) -> np.ndarray:
+    def run(texts: pa.Array, levels: Callable[[np.ndarray], np.ndarray]) -> list[pa.Array]:
+        n_tokens, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for tokens, before in token_blocks(texts):
+            word, pair = (_value(levels(g).astype(np.int64)) for g in (tokens, _pairs(tokens)))
+            previous = np.concatenate([[0.0], word[:-1]])
+            previous[before[:-1]] = word[before[1:] - 1]
+            likely = np.divide(pair, previous * math.sqrt(2), out=np.zeros(len(pair)), where=previous > 0)
+            chance = trust * np.minimum(likely, 1) + (1 - trust) * (word + 1) / floor
+            scores.append(np.add.reduceat(np.log10(chance), before[:-1]))
+            n_tokens.append(np.diff(before))
+        return [pa.array(np.concatenate(n_tokens).astype(np.int64)), pa.array(np.concatenate(scores))]
+
+    return run
+
+
+def _score_here(model: NgramModel, rows: DataFrame, schema: str) -> DataFrame:
+    """Scores by the filter that every worker holds."""
+    shared, chances = rows.sparkSession.sparkContext.broadcast(model.filter), _chances(model)
+
+    def levels(grams: np.ndarray) -> np.ndarray:
         distinct, back = np.unique(grams, return_inverse=True)
-        return shared.value.count(distinct)[back]
+        return _levels(shared.value, distinct)[back]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_tokens, scores = [], []
-            for tokens, before in token_blocks(batch.column("text")):
-                word, pair = counts(tokens), counts(_pairs(tokens))
-                previous = np.concatenate([[0.0], word[:-1]])
-                previous[before[:-1]] = word[before[1:] - 1]
-                likely = np.divide(pair, previous * math.sqrt(2), out=np.zeros(len(pair)), where=previous > 0)
-                chance = trust * np.minimum(likely, 1) + (1 - trust) * (word + 1) / floor
-                scores.append(np.add.reduceat(np.log10(chance), before[:-1]))
-                n_tokens.append(np.diff(before))
-            none = [np.zeros(0)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns[:-1],
-                    pa.array(np.concatenate(n_tokens or none).astype(np.int64)),
-                    pa.array(np.concatenate(scores or none)),
-                ],
-                names=[*batch.schema.names[:-1], "n_tokens", "score"],
-            )
+            columns = [*batch.columns[:-1], *chances(batch.column("text"), levels)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "n_tokens", "score"])
 
-    return run
+    return rows.mapInArrow(run, schema)
+
+
+def _score_by_segments(model: NgramModel, rows: DataFrame, schema: str) -> DataFrame:
+    """Scores from the table of segments: each block of texts asks every segment once for its distinct n-grams."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.col("row_key"), F.lit(math.ceil((size + 1) / _BLOCK_BYTES))).alias("block")
+    blocks = rows.select(block, "*").groupBy("block")
+    bits, segment, chances = model.bucket_bits, model.segment_bytes, _chances(model)
+
+    def distinct(texts: pa.Table) -> np.ndarray:
+        return np.unique(np.concatenate([g for t, _ in token_blocks(texts["text"]) for g in (t, _pairs(t))]))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        grams = distinct(texts)
+        asked = [(bucket, grams[at].tobytes()) for bucket, at in _by_bucket(grams, bits)]
+        buckets, parts = zip(*asked, strict=True)
+        return pa.table(
+            {"block": pa.repeat(texts["block"][0], len(asked)), "bucket": pa.array(buckets, pa.int32()), "grams": pa.array(parts, pa.binary())}
+        )
+
+    def answer(asked: pa.Table, segments: pa.Table) -> pa.Table:
+        data = segments["segment"][0].as_buffer() if len(segments) else bytes(segment)
+        held = SegmentFilter(0, segment, np.frombuffer(data, np.uint8))
+        found = [_levels(held, np.frombuffer(g.as_buffer(), np.uint64)).tobytes() for g in asked["grams"]]
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "levels": pa.array(found, pa.binary())})
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        grams = distinct(texts)
+        known = _join(found.sort_by("bucket")["levels"], np.uint8)
+        added = chances(texts["text"], lambda asked: known[np.searchsorted(grams, asked)])
+        kept = texts.drop_columns(["block", "text"])
+        return kept.append_column("n_tokens", added[0]).append_column("score", added[1])
+
+    asked = blocks.applyInArrow(ask, "block bigint, bucket int, grams binary").groupBy("bucket")
+    found = asked.cogroup(model.segments.groupBy("bucket")).applyInArrow(answer, "block bigint, bucket int, levels binary")
+    return blocks.cogroup(found.groupBy("block")).applyInArrow(score, schema)
 
 
 def _look_up(common):
@@ -272,14 +313,12 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     words = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     common = sc.broadcast((words[order], np.log10(top["n"].to_numpy()[order] + 1)))
-    held = model.filter
-    shared = sc.broadcast(NgramModel(None, model.n_tokens, model.n_words, model.known_share, model.least_level, held))
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = F.xxhash64(F.col(id_col).isNull(), F.col(id_col), text).alias("row_key")
     rows = docs.select(F.col(id_col), *[c.alias(n) for n, c in (extra or {}).items()], key, text.alias("text"))
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.drop("text").schema)
-    light = NgramModel(None, model.n_tokens, model.n_words, model.known_share, model.least_level, None)
-    scored = rows.mapInArrow(_score(light, shared), f"{schema}n_tokens bigint, score double")
+    way = _score_by_segments if model.filter is None else _score_here
+    scored = way(model, rows, f"{schema}n_tokens bigint, score double")
     looked = rows.select("row_key", "text").mapInArrow(
         _look_up(common), "row_key bigint, word bigint, part double, n_known bigint, rare boolean"
     )
