@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from geozones.llm.segment_filter import BITS_PER_ENTRY, SegmentFilter
 from geozones.llm.text_arrays import RangeHasher, mix, text_blocks, word_bounds
-from geozones.session import materialise
+from geozones.session import materialise, write_table
 
 #: Up to this size the filter is sent to every worker, beyond it n-grams are sent to the filter.
 FILTER_BYTES = 1 << 26
 #: Text per block that looks up its n-grams together.
-_BLOCK_BYTES = 1 << 23
+_BLOCK_BYTES = 1 << 24
 #: So many of the most frequent words are looked up on the workers, the others by a join.
 COMMON_WORDS = 1 << 16
 #: Token occurrences per bucket when n-grams are counted.
@@ -81,12 +81,28 @@ def _by_bucket(grams: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     yield from zip(buckets.tolist(), map(slice, first, [*first[1:], len(grams)]), strict=True)
 
 
+def _short(grams: np.ndarray, bits: int) -> np.ndarray:
+    """`grams` without the bits that nobody needs to tell a bucket's n-grams apart."""
+    return grams >> _U(max(0, 24 - bits)) << _U(max(0, 24 - bits))
+
+
+def _pack(grams: np.ndarray, bits: int) -> bytes:
+    """Five bytes for each short n-gram of one bucket."""
+    return (grams << _U(bits) >> _U(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpack(packed: bytes, bucket: int, bits: int) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return (wide.view("<u8").ravel() << _U(24) >> _U(bits)) | _U(bucket << (64 - bits))
+
+
 def _deal_grams(bits: int):
     """Counted words and pairs of each batch as packed arrays, one row per bucket of hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [g for t, _ in token_blocks(batch.column("text")) for g in (t, _pairs(t))]
+            grams = [_short(g, bits) for t, _ in token_blocks(batch.column("text")) for g in (t, _pairs(t))]
             if not grams:
                 continue
             found, counts = np.unique(np.concatenate(grams), return_counts=True)
@@ -94,7 +110,7 @@ def _deal_grams(bits: int):
             for bucket, at in _by_bucket(found, bits):
                 part, n = found[at], counts[at]
                 often = n > 1
-                rows.append((bucket, part[~often].tobytes(), part[often].tobytes(), n[often].astype(np.uint32).tobytes()))
+                rows.append((bucket, _pack(part[~often], bits), _pack(part[often], bits), n[often].astype(np.uint32).tobytes()))
             columns = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 3], strict=True)],
@@ -104,29 +120,34 @@ def _deal_grams(bits: int):
     return run
 
 
-def _join(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _sum_bucket(table: pa.Table) -> pa.Table:
-    """The level of each of a bucket's n-grams, from its total count."""
-    once, often = _join(table["once"], np.uint64), _join(table["often"], np.uint64)
-    grams = np.concatenate([once, often])
-    counts = np.concatenate([np.ones(len(once), np.int64), _join(table["n"], np.uint32).astype(np.int64)])
-    order = np.argsort(grams, kind="stable")
-    grams, counts = grams[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-    totals = np.add.reduceat(counts, first)
-    levels = _level(totals)
-    return pa.table(
-        {
-            "bucket": table["bucket"][:1],
-            "grams": pa.array([grams[first].tobytes()], pa.binary()),
-            "levels": pa.array([levels.astype(np.uint8).tobytes()], pa.binary()),
-            "entries": pa.array([int(levels.sum())], pa.int64()),
-            "again": pa.array([int((totals - 1).sum())], pa.int64()),
-        }
-    )
+def _join(column: pa.ChunkedArray) -> bytes:
+    return b"".join(column.to_pylist())
+
+
+def _fill_segment(bits: int):
+    """The filter segment of a bucket, as large as its n-grams and their levels need."""
+
+    def run(table: pa.Table) -> pa.Table:
+        bucket = table["bucket"][0].as_py()
+        once, often = (_unpack(_join(table[c]), bucket, bits) for c in ("once", "often"))
+        grams = np.concatenate([once, often])
+        counts = np.concatenate([np.ones(len(once), np.int64), np.frombuffer(_join(table["n"]), np.uint32).astype(np.int64)])
+        order = np.argsort(grams, kind="stable")
+        grams, counts = grams[order], counts[order]
+        first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        grams, totals = grams[first], np.add.reduceat(counts, first)
+        levels = _level(totals)
+        held = SegmentFilter(0, max(64, int(levels.sum()) * BITS_PER_ENTRY // 8), np.zeros(0, np.uint8))
+        entries = np.concatenate([_entry(grams[levels >= level], level) for level in range(1, int(levels.max()) + 1)])
+        return pa.table(
+            {
+                "bucket": table["bucket"][:1],
+                "segment": pa.array([held.fill_segment(entries)], pa.binary()),
+                "again": pa.array([int((totals - 1).sum())], pa.int64()),
+            }
+        )
+
+    return run
 
 
 @dataclass
@@ -138,14 +159,16 @@ class NgramModel:
     n_words: int
     known_share: float
     bucket_bits: int
-    segment_bytes: int
     segments: DataFrame
-    filter: SegmentFilter | None
+    filter: dict[int, bytes] | None
 
 
-def _levels(held: SegmentFilter, grams: np.ndarray) -> np.ndarray:
-    """The level of each n-gram, 0 if it is unknown, from probes of rising levels until one fails."""
+def _levels(segment: bytes | None, grams: np.ndarray) -> np.ndarray:
+    """The level of n-grams of one bucket, 0 for unknown ones, from probes of rising levels until one fails."""
     levels = np.zeros(len(grams), np.uint8)
+    if segment is None:
+        return levels
+    held = SegmentFilter(0, len(segment), np.frombuffer(segment, np.uint8))
     open_ = np.arange(len(grams))
     for level in range(1, _LEVELS):
         open_ = open_[held.holds(_entry(grams[open_], level))]
@@ -165,35 +188,19 @@ def learn(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> NgramModel:
     words = materialise(texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
     bits = max(4, math.ceil(math.log2(total["n"] / _BUCKET_TOKENS + 1)))
-    counted = materialise(
+    segments = write_table(
         texts.mapInArrow(_deal_grams(bits), "bucket int, once binary, often binary, n binary")
         .groupBy("bucket")
-        .applyInArrow(_sum_bucket, "bucket int, grams binary, levels binary, entries bigint, again bigint")
+        .applyInArrow(_fill_segment(bits), "bucket int, segment binary, again bigint")
     )
-    sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("entries", "again")]).first()
-    segment = max(64, math.ceil(sums["entries"] * BITS_PER_ENTRY * 1.05 / 8 / 2**bits))
-    empty = SegmentFilter(bits, segment, np.zeros(0, np.uint8))
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            segments = []
-            for g, q in zip(batch.column("grams"), batch.column("levels"), strict=True):
-                g, q = np.frombuffer(g.as_buffer(), np.uint64), np.frombuffer(q.as_buffer(), np.uint8)
-                held = [_entry(g[q >= level], level) for level in range(1, int(q.max(initial=0)) + 1)]
-                segments.append(empty.fill_segment(np.concatenate(held or [g[:0]])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("bucket"), pa.array(segments, pa.binary())], names=["bucket", "segment"]
-            )
-
-    segments = counted.select("bucket", "grams", "levels").mapInArrow(fill, "bucket int, segment binary")
+    sums = segments.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in (F.octet_length("segment"), F.col("again"))]).first()
+    segments = segments.select("bucket", "segment")
     full = None
-    if segment << bits <= filter_bytes:
-        full = SegmentFilter(bits, segment)
-        for row in segments.toLocalIterator():
-            full.data[row["bucket"] * segment : (row["bucket"] + 1) * segment] = np.frombuffer(row["segment"], np.uint8)
+    if sums[0] <= filter_bytes:
+        full = {row["bucket"]: bytes(row["segment"]) for row in segments.toLocalIterator()}
     # Repeats of pairs only: those of words are known from their exact counts.
-    again = sums["again"] - (total["n"] - total["words"])
-    return NgramModel(words, total["n"], total["words"], again / max(1, total["n"]), bits, segment, segments, full)
+    again = sums[1] - (total["n"] - total["words"])
+    return NgramModel(words, total["n"], total["words"], again / max(1, total["n"]), bits, segments, full)
 
 
 def _chances(model: NgramModel):
@@ -219,11 +226,12 @@ def _chances(model: NgramModel):
 
 def _score_here(model: NgramModel, rows: DataFrame, schema: str) -> DataFrame:
     """Scores by the filter that every worker holds."""
-    shared, chances = rows.sparkSession.sparkContext.broadcast(model.filter), _chances(model)
+    shared, chances, bits = rows.sparkSession.sparkContext.broadcast(model.filter), _chances(model), model.bucket_bits
 
     def levels(grams: np.ndarray) -> np.ndarray:
-        distinct, back = np.unique(grams, return_inverse=True)
-        return _levels(shared.value, distinct)[back]
+        distinct, back = np.unique(_short(grams, bits), return_inverse=True)
+        found = [_levels(shared.value.get(bucket), distinct[at]) for bucket, at in _by_bucket(distinct, bits)]
+        return np.concatenate(found)[back]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,29 +246,29 @@ def _score_by_segments(model: NgramModel, rows: DataFrame, schema: str) -> DataF
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.col("row_key"), F.lit(math.ceil((size + 1) / _BLOCK_BYTES))).alias("block")
     blocks = rows.select(block, "*").groupBy("block")
-    bits, segment, chances = model.bucket_bits, model.segment_bytes, _chances(model)
+    bits, chances = model.bucket_bits, _chances(model)
 
     def distinct(texts: pa.Table) -> np.ndarray:
-        return np.unique(np.concatenate([g for t, _ in token_blocks(texts["text"]) for g in (t, _pairs(t))]))
+        return np.unique(np.concatenate([g for t, _ in token_blocks(texts["text"]) for g in (_short(t, bits), _short(_pairs(t), bits))]))
 
     def ask(texts: pa.Table) -> pa.Table:
         grams = distinct(texts)
-        asked = [(bucket, grams[at].tobytes()) for bucket, at in _by_bucket(grams, bits)]
+        asked = [(bucket, _pack(grams[at], bits)) for bucket, at in _by_bucket(grams, bits)]
         buckets, parts = zip(*asked, strict=True)
         return pa.table(
             {"block": pa.repeat(texts["block"][0], len(asked)), "bucket": pa.array(buckets, pa.int32()), "grams": pa.array(parts, pa.binary())}
         )
 
     def answer(asked: pa.Table, segments: pa.Table) -> pa.Table:
-        data = segments["segment"][0].as_buffer() if len(segments) else bytes(segment)
-        held = SegmentFilter(0, segment, np.frombuffer(data, np.uint8))
-        found = [_levels(held, np.frombuffer(g.as_buffer(), np.uint64)).tobytes() for g in asked["grams"]]
+        segment = segments["segment"][0].as_py() if len(segments) else None
+        parts = zip(asked["grams"].to_pylist(), asked["bucket"].to_pylist(), strict=True)
+        found = [_levels(segment, _unpack(packed, bucket, bits)).tobytes() for packed, bucket in parts]
         return pa.table({"block": asked["block"], "bucket": asked["bucket"], "levels": pa.array(found, pa.binary())})
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         grams = distinct(texts)
-        known = _join(found.sort_by("bucket")["levels"], np.uint8)
-        added = chances(texts["text"], lambda asked: known[np.searchsorted(grams, asked)])
+        known = np.frombuffer(_join(found.sort_by("bucket")["levels"]), np.uint8)
+        added = chances(texts["text"], lambda asked: known[np.searchsorted(grams, _short(asked, bits))])
         kept = texts.drop_columns(["block", "text"])
         return kept.append_column("n_tokens", added[0]).append_column("score", added[1])
 
