@@ -14,7 +14,8 @@ BATCH_JOBS = [
     "road_length_cells", "dangling_way_refs", "signal_coverage_gaps", "close_duplicate_signals",
     "read_extract_docs", "quarantine_extract_docs", "current_raw_objects", "snapshot_diff",
     "resume_failed_fetches", "bulk_vs_extract_reconciliation", "changes_per_day", "late_change_report",
-    "apply_node_changes", "write_snapshots", "ingest_signals",
+    "apply_node_changes", "write_snapshots", "ingest_signals", "extract_field_profile", "density_zones",
+    "clustered_elements", "signal_road_distance",
 ]
 
 
