@@ -8,9 +8,10 @@ neighbouring cells, and an equi-join on the cell key produces only nearby
 candidates, which the exact haversine test then filters.  Poles and the
 antimeridian need no special case.
 
-Nearest-neighbour search runs in rounds of growing cell size (x4 per round); a query is
-settled once its best candidate is no farther than the cell side (no unseen
-point can be closer), and only unsettled queries go to the next round.
+Nearest-neighbour search takes cells so small that they hold few targets; a query is settled
+once its best candidate is no farther than the cell side (no unseen point can be closer).
+Remote queries first look for any occupied cell, in cells that grow fourfold, then follow only
+those cells down that can hold something nearer, so none meets all targets of a town.
 """
 
 from __future__ import annotations
@@ -19,8 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geozones.functions.geo import EARTH_RADIUS_M, haversine_m, unit_xyz_m
+from geozones.session import write_table
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+_CELL = ["_cx", "_cy", "_cz"]
+#: Targets that share a cell with a target, on average, when the search starts.
+_CELL_TARGETS = 4.0
+#: How much wider each next cell of the nearest-neighbour search is.
+_GROWTH = 4
+#: Metres by which a cell may lie beyond the best distance and still be searched, far above rounding.
+_MARGIN_M = 1.0
 
 
 def _cell(lat: str, lon: str, side_m: float):
@@ -83,61 +92,111 @@ def pairs_within(
     return j.where(F.col("distance_m") <= F.lit(float(radius_m))).select(qi, qa, qo, ti, ta, to, "distance_m")
 
 
+def _placed(df: DataFrame, lat: str, lon: str) -> DataFrame:
+    """`df` with its Earth-centred coordinates _x, _y, _z in metres."""
+    return df.select("*", *[c.alias(n) for n, c in zip(("_x", "_y", "_z"), unit_xyz_m(lat, lon), strict=True)])
+
+
+def _in_cells(df: DataFrame, side: float) -> DataFrame:
+    return df.select("*", *[F.floor(F.col(n) / F.lit(side)).alias(c) for n, c in zip(("_x", "_y", "_z"), _CELL, strict=True)])
+
+
+def _around(rows: DataFrame, *columns) -> DataFrame:
+    """For every cell the list `_near` of `columns` of the rows in it and its 26 neighbours."""
+    offsets = F.array(*[F.struct(*[F.lit(o).alias(c) for o, c in zip(offset, _CELL, strict=True)]) for offset in _OFFSETS])
+    sent = rows.select(*_CELL, F.struct(*columns).alias("_row"), F.explode(offsets).alias("_o"))
+    return sent.groupBy(*[(F.col(c) + F.col(f"_o.{c}")).alias(c) for c in _CELL]).agg(F.collect_list("_row").alias("_near"))
+
+
+def _straight_m(point):
+    """Straight-line distance of a row's own position to `point`."""
+    return F.sqrt(sum((F.col(n) - point[n]) * (F.col(n) - point[n]) for n in ("_x", "_y", "_z")))
+
+
+def _gap_m(cell, side: float):
+    """Straight-line distance of a row's own position to the nearest corner, edge or face of `cell`."""
+    gaps = [
+        F.greatest(F.lit(0.0), cell[c] * F.lit(side) - F.col(n), F.col(n) - (cell[c] + 1) * F.lit(side))
+        for n, c in zip(("_x", "_y", "_z"), _CELL, strict=True)
+    ]
+    return F.sqrt(sum(g * g for g in gaps))
+
+
+def _start_side(targets: DataFrame, side: float) -> float:
+    """`side` halved until a target shares its cell with few others, or cells are a metre wide."""
+    while side > 1.0:
+        n = _in_cells(targets, side).groupBy(*_CELL).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        if n.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] <= _CELL_TARGETS:
+            break
+        side /= 2.0
+    return side
+
+
+def _reachable(side: float):
+    """The cells in `_near` that can hold a target as near as `_reach`, one row each."""
+    kept = F.filter("_near", lambda c: _gap_m(c, side) <= F.col("_reach") + F.lit(_MARGIN_M))
+    return F.inline(F.transform(kept, lambda c: F.struct(*[c[n].alias(n) for n in _CELL])))
+
+
+def _near_remote(pending: DataFrame, targets: DataFrame, side: float) -> DataFrame:
+    """Rows of `pending`, which have no target within `side`, beside the few targets that may be their nearest."""
+    own = pending.columns
+    levels = []
+    while side < 2.0 * EARTH_RADIUS_M and not pending.isEmpty():
+        side *= _GROWTH
+        # One target stands for its cell: the nearest is no farther than it.
+        one = F.min(F.struct("_x", "_y", "_z")).alias("_one")
+        cells = write_table(_in_cells(targets, side).groupBy(*_CELL).agg(one).select(*_CELL, "_one.*"))
+        seen = _in_cells(pending, side).join(_around(cells, *_CELL, "_x", "_y", "_z"), _CELL, "left")
+        seen = write_table(seen.select(*own, "_near", F.array_min(F.transform("_near", _straight_m)).alias("_reach")))
+        bounded = F.coalesce(F.col("_reach") <= F.lit(side), F.lit(False))
+        levels.append((side, cells, seen.where(bounded).select(*own, "_reach", _reachable(side))))
+        pending = seen.where(~bounded).select(*own)
+    if not levels:
+        return pending.select(*own, F.lit(None).cast(targets.schema).alias("_t"))
+    side, _, held = levels.pop()
+    while levels:
+        side, cells, reached = levels.pop()
+        outer = [F.floor(F.col(c) / F.lit(_GROWTH)).alias(c) for c in _CELL]
+        inner = cells.select(*outer, F.struct(*_CELL, "_x", "_y", "_z").alias("_c"))
+        inside = held.join(inner, _CELL).where(_gap_m(F.col("_c"), side) <= F.col("_reach") + F.lit(_MARGIN_M))
+        nearer = F.least(F.min("_reach"), F.min(_straight_m(F.col("_c")))).alias("_reach")
+        found = inside.groupBy(*own).agg(nearer, F.collect_list("_c").alias("_near"))
+        held = write_table(found.select(*own, "_reach", _reachable(side)).unionByName(reached))
+    beside = _in_cells(targets, side).select(*_CELL, F.struct(*targets.columns).alias("_t"))
+    return held.join(beside, _CELL).where(_straight_m(F.col("_t")) <= F.col("_reach") + F.lit(_MARGIN_M))
+
+
 def nearest_target(
     queries: DataFrame,
     targets: DataFrame,
     start_side_m: float = 500.0,
-    slack_m: float = 0.0,
     q_cols=("q_id", "q_lat", "q_lon"),
     t_cols=("t_id", "t_lat", "t_lon"),
-    growth: float = 4.0,
 ) -> DataFrame:
     """Nearest target of every query by haversine distance; ties to the smaller target id.
 
-    Exact with slack_m = 0; with slack_m > 0 a query settles once its candidate is
-    within the cell side plus slack, so the answer may be up to slack_m farther
-    than the nearest.  No targets, no rows.  Output: q_id, t_id, distance_m.
-    Each round's best candidates are written once to the shared folder and serve
-    both the settled answers and the next round's pending queries.
+    Exact.  No targets, no rows.  Output: q_id, t_id, distance_m.  `start_side_m` is the widest
+    cell to begin with; where targets are dense the search begins with smaller ones.
     """
-    from geozones.session import materialise
-
     qi, qa, qo = q_cols
     ti, ta, to = t_cols
-    spark = queries.sparkSession
-    schema = f"{qi} bigint, {ti} bigint, distance_m double"
-    t_all = materialise(targets.select(ti, ta, to))
-    n_t = t_all.count()
-    if n_t == 0:
-        return spark.createDataFrame([], schema)
-    pending = materialise(queries.select(qi, qa, qo))
-    n_q = pending.count()
-    settled = []
-    side = float(start_side_m)
-    while n_q > 0:
-        covers_all = side >= 2.0 * EARTH_RADIUS_M
-        cand = _candidates(pending, t_all, qa, qo, ta, to, side, n_q <= n_t).withColumn(
-            "_d", haversine_m(qa, qo, ta, to)
-        )
-        best = materialise(
-            cand.groupBy(qi).agg(F.min(F.struct(F.col("_d").alias("d"), F.col(ti).alias("t"))).alias("_b"))
-        )
-        limit = float("inf") if covers_all else side + float(slack_m)
-        done = best.where(F.col("_b.d") <= F.lit(limit)).select(
-            qi, F.col("_b.t").alias(ti), F.col("_b.d").alias("distance_m")
-        )
-        settled.append(done)
-        if covers_all:
-            break
-        pending = materialise(pending.join(done.select(qi), qi, "left_anti"))
-        n_q = pending.count()
-        side *= growth
-    if not settled:
-        return spark.createDataFrame([], schema)
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+
+    def measured(target):
+        return F.struct(haversine_m(qa, qo, target[ta], target[to]).alias("d"), target[ti].alias("t"))
+
+    t = write_table(_placed(targets.groupBy(ta, to).agg(F.min(ti).alias(ti)), ta, to).where("_x IS NOT NULL"))
+    if t.isEmpty():
+        return queries.sparkSession.createDataFrame([], f"{qi} bigint, {ti} bigint, distance_m double")
+    side = _start_side(t, float(start_side_m))
+    q = _placed(queries.select(qi, qa, qo), qa, qo)
+    seen = _in_cells(q, side).join(_around(_in_cells(t, side), ti, ta, to), _CELL, "left")
+    seen = write_table(seen.select(*q.columns, F.array_min(F.transform("_near", measured)).alias("_best")))
+    settled = F.coalesce(F.col("_best.d") <= F.lit(side), F.lit(False))
+    remote = _near_remote(seen.where(~settled).select(*q.columns), t, side)
+    best = seen.where(settled).select(qi, "_best").unionByName(remote.select(qi, measured(F.col("_t")).alias("_best")))
+    best = best.groupBy(qi).agg(F.min("_best").alias("_best"))
+    return best.select(qi, F.col("_best.t").alias(ti), F.col("_best.d").alias("distance_m"))
 
 
 def representatives(targets: DataFrame, side_m: float, t_cols=("t_id", "t_lat", "t_lon")) -> DataFrame:

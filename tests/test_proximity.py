@@ -45,3 +45,12 @@ def test_pairs_within_matches_brute_force(spark):
     got = {(r.q_id, r.t_id) for r in proximity.pairs_within(q, t, 5.0).collect() if r.q_id < r.t_id}
     want = {(a, b) for a, la, lo in pts for b, lb, lob in pts if a < b and haversine(la, lo, lb, lob) <= 5.0}
     assert got == want
+
+
+def test_remote_query_meets_few_targets_of_a_town(spark):
+    town = [(60 * a + b, 40 + a * 0.001, -3.7 + b * 0.001) for a in range(60) for b in range(60)]
+    targets = proximity._placed(_pts(spark, town, "t"), "t_lat", "t_lon")
+    query = proximity._placed(_pts(spark, [(1, 41.0, -3.0)], "q"), "q_lat", "q_lon")
+    near = {r["_t"].t_id for r in proximity._near_remote(query, targets, 200.0).collect()}
+    assert min((haversine(41.0, -3.0, la, lo), i) for i, la, lo in town)[1] in near
+    assert len(near) < 40
