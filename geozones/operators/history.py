@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from geozones.functions.geo import valid_position
 from geozones.functions.tags import has_tag
 from geozones.operators.changes import bulk_candidates, change_candidates, winner_order
-from geozones.operators.clustering import assign_clusters_by_group, fit_centers_by_membership
+from geozones.operators.clustering import assign_clusters_by_membership, fit_centers_by_membership
 from geozones.operators.zones import danger_points_by_group
-from geozones.session import materialise
+from geozones.session import materialise, write_table
 
 
 def utc_day(ts: str) -> Column:
@@ -68,6 +68,7 @@ def danger_zone_history(
     """
     points = materialise(signals_by_day(elements, changes, edit_days(changes)))
     centres = fit_centers_by_membership(points, "day", k, max_iter)
-    daily = points.withColumn("day", F.explode("day"))
-    flagged = danger_points_by_group(assign_clusters_by_group(daily, centres, "day"), "day", q)
+    labelled = write_table(assign_clusters_by_membership(points, centres, "day"))
+    daily = labelled.select("element_id", "latitude", "longitude", F.inline(F.arrays_zip("day", "cluster")))
+    flagged = danger_points_by_group(daily, "day", q)
     return flagged.select(F.date_from_unix_date("day").alias("day"), "element_id", "latitude", "longitude", "cluster")
