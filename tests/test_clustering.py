@@ -189,3 +189,10 @@ def test_sums_larger_than_64_bits(spark):
     values = [2**62, 2**62 + 5, 2**62 - 1, -7, -(2**40) - 3]
     total = spark.createDataFrame([(v,) for v in values], "v long").agg(clustering._exact_sum(F.col("v")).alias("s")).first()
     assert clustering._whole(total.s) == sum(values)
+
+
+def test_labels_round_a_position_once_and_not_for_each_centre(spark):
+    centres = spark.createDataFrame([(0, 40.0, -3.0), (1, 41.0, -2.0)], "cluster int, latitude double, longitude double")
+    label = str(clustering.nearest_centre(centres))
+    assert label.lower().count("round(") == 2
+    assert "round(" not in label.lower().rsplit("transform(", 1)[1]
