@@ -9,6 +9,7 @@ import pytest
 
 from geozones import jobs
 from geozones.operators import elements, network
+from geozones.session import recorded_tables
 from geozones.sources import tables
 from tests.brute import haversine
 
@@ -80,3 +81,22 @@ def test_loops_gaps_and_detours(spark):
     check(found, brute_distances(ways, at, signals), at)
     none = network.signal_road_distance(junctions, network.road_stops(current, points.limit(0)), points.limit(0))
     assert {r.distance_m for r in none.collect()} == {None}
+
+
+def test_a_route_over_many_ways_takes_few_turns(spark):
+    at = {i: (40 + i / 1000, -4.0) for i in range(61)}
+    ways = {i: [i, i + 1] for i in range(60)}
+    nodes = [("node", i, *p, None, None) for i, p in at.items()]
+    rows = nodes + [("way", i, None, None, refs, [("highway", "residential")]) for i, refs in ways.items()]
+    schema = "element_type string, element_id long, lat double, lon double, node_refs array<long>, tags array<struct<key:string,value:string>>"
+    current = spark.createDataFrame(rows, schema)
+    points = spark.createDataFrame([(60,)], "element_id long")
+    junctions = spark.createDataFrame([(i,) for i in range(1, 60)], "node_id long")
+    best = brute_distances(ways, at, {60})
+    with recorded_tables() as made:
+        found = network.signal_road_distance(junctions, network.road_stops(current, points), points).collect()
+    assert len(found) == 59
+    check(found, best, at)
+    assert len(made) <= 8
+    small = network.signal_road_distance(junctions, network.road_stops(current, points), points, block_stops=20).collect()
+    assert sorted(small) == sorted(found)
