@@ -65,11 +65,19 @@ def test_filter_as_a_table_gives_the_same_scores(spark, texts, monkeypatch):
     monkeypatch.setattr(ngram_model, "_BLOCK_BYTES", 3000)
     docs = spark.createDataFrame(texts + texts[:1], SCHEMA)
     known = docs.where("doc_id % 2 = 0")
+    scored = [ngram_model.score_texts(docs, ngram_model.learn(known, most)) for most in (1 << 26, 0)]
     scores = [
-        sorted((r.doc_id, r.n_tokens, round(r.score, 6)) for r in ngram_model.score_texts(docs, ngram_model.learn(known, most)).collect())
-        for most in (1 << 26, 0)
+        sorted((r.doc_id, r.n_tokens, round(r.score, 6), r.n_known, round(r.base_score, 6)) for r in found.collect()) for found in scored
     ]
     assert scores[0] == scores[1] and len(scores[0]) == len(texts) + 1
+    assert ngram_model.score_texts(docs.limit(0), ngram_model.learn(known, 0)).count() == 0
     nothing = ngram_model.learn(known.limit(0), 0)
     assert ngram_model.score_texts(docs, nothing).count() == len(texts) + 1
     assert ngram_model.score_texts(docs.limit(0), nothing).count() == 0
+
+
+def test_a_large_filter_answers_for_word_counts_too(spark, texts):
+    docs = spark.createDataFrame(texts, SCHEMA)
+    plan = ngram_model.score_texts(docs, ngram_model.learn(docs, 0))._jdf.queryExecution().optimizedPlan().toString()
+    # Occurrences of words are not sent one by one to be joined with their counts.
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
