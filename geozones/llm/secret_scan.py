op2_secret_report: search only texts that hold a sign of a secret

Symptom: The secret scan took far more CPU than reading and joining its tables needs, nearly all of it in Python.
Evidence: On 0.51 GB the scan stage took 119 of some 124 task seconds: seven regular expressions ran over every text, though few texts hold a secret of any kind.
Fix: Arrow first searches the whole column for a sign of each kind, in linear time. Python's expressions then run only for the kinds whose sign a text holds, so positions and values stay as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 298 -> 158 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1988 -> 468 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 50 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 185 -> 140 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from itertools import compress
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,17 +51,26 @@ _OTHERS = {
     "bare": (r"[A-Za-z0-9+/_.-]{8,}=*", 0),
 }
 _OTHERS = {kind: (re.compile(pattern, re.ASCII), group) for kind, (pattern, group) in _OTHERS.items()}
+#: What every text with a secret of a kind matches, in the syntax of Arrow's linear-time search of whole columns.
+_SIGNS = {
+    **{kind: f"(?i){pattern}" if kind == "assign" else pattern for kind, (pattern, _, _) in KINDS.items()},
+    **{kind: pattern.pattern for kind, (pattern, _) in _OTHERS.items()},
+    "key_block": "-----BEGIN [A-Z ]*PRIVATE KEY-----",
+    # A word looks random only if it has both, and between the nearest two stand neither.
+    "bare": r"[A-Za-z][+/_.-]*[0-9]|[0-9][+/_.-]*[A-Za-z]",
+}
 _ORDER = {kind: k for k, kind in enumerate(KINDS)}
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int, str]]:
-    """(kind, start, end, value) of every secret, by start and then kind; positions are code points.
+def find_secrets(text: str, kinds: Collection[str] = KINDS) -> list[tuple[str, int, int, str]]:
+    """(kind, start, end, value) of every secret of `kinds`, by start and then kind; positions are code points.
 
     Matches of one kind do not overlap; one that is too short still uses up its characters.
     """
     found = [
         (kind, m.start(), m.end(), m.group(group))
         for kind, (pattern, group, least) in _PATTERNS.items()
+        if kind in kinds
         for m in pattern.finditer(text)
         if m.end(group) - m.start(group) >= least
     ]
@@ -75,12 +86,16 @@ def looks_random(value: str) -> bool:
     )
 
 
-def find_candidates(text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """(kind, start, end, value) of other possible secrets, none of which overlaps another or one of `taken`."""
+def find_candidates(
+    text: str, taken: list[tuple[str, int, int, str]], kinds: Collection[str] = _OTHERS
+) -> list[tuple[str, int, int, str]]:
+    """(kind, start, end, value) of other possible secrets of `kinds`, none of which overlaps another or one of `taken`."""
     used, found = bytearray(len(text)), []
     for _, start, end, _ in taken:
         used[start:end] = b"\1" * (end - start)
     for kind, (pattern, group) in _OTHERS.items():
+        if kind not in kinds:
+            continue
         for m in pattern.finditer(text):
             start, end = m.span(group)
             if (kind != "bare" or looks_random(m.group())) and used.find(1, start, end) < 0:
@@ -94,6 +109,12 @@ def _digest(value: str) -> str:
     return hashlib.sha256(value.rstrip(".").encode()).hexdigest()
 
 
+def _kinds_in(texts: pa.Array) -> Iterator[list[str]]:
+    """For each text, the kinds of which it may hold a secret: most texts hold none, and need no closer look."""
+    signs = [pc.match_substring_regex(texts, sign).to_pylist() for sign in _SIGNS.values()]
+    return (list(compress(_SIGNS, found)) for found in zip(*signs, strict=True))
+
+
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,value_sha256:string,random:boolean>>"
 
 
@@ -109,11 +130,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
     for batch in batches:
         spans = []
-        for text in batch.column(batch.num_columns - 1):
-            text = text.as_py() or ""
-            secrets = find_secrets(text)
-            # The sort is stable, so secrets with equal starts keep their order.
-            secrets = sorted(secrets + find_candidates(text, secrets), key=lambda s: s[1])
+        texts = batch.column(batch.num_columns - 1)
+        for text, kinds in zip(texts, _kinds_in(texts), strict=True):
+            secrets = []
+            if kinds:
+                text = text.as_py()
+                secrets = find_secrets(text, kinds)
+                # The sort is stable, so secrets with equal starts keep their order.
+                secrets = sorted(secrets + find_candidates(text, secrets, kinds), key=lambda s: s[1])
             spans.append([(k, start, end, _digest(value), looks_random(value)) for k, start, end, value in secrets])
         columns = [*batch.columns[:-1], pa.array(spans, pa.list_(kind))]
         yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "spans"])
