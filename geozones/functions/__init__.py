@@ -9,7 +9,7 @@ from geozones.functions.geo import (
     to_units,
     valid_position,
 )
-from geozones.functions.tags import has_tag, map_tag_value, tag_value, tags_to_map
+from geozones.functions.tags import colliding_keys, has_tag, map_tag_value, tag_value, tags_to_map
 
 __all__ = [
     "EARTH_RADIUS_M",
@@ -19,6 +19,7 @@ __all__ = [
     "tile_y",
     "to_units",
     "valid_position",
+    "colliding_keys",
     "has_tag",
     "map_tag_value",
     "tag_value",

tag_case_conflicts: shuffle only tags that collide

Symptom: The query moved far more data between tasks than its few result rows need.
Evidence: On 0.07 GB the choice of each element's current version shuffled 49 MB, two thirds of it tags, although tags whose keys collide are rare.
Fix: Each version's keys are compared where the row is read. Only colliding keys go through the shuffle, without their values; versions without any still take part in the choice, so a mended element stays out of the result. Nothing is broadcast.
Effect: at 1 GB of input CPU 291 -> 172 s, shuffle 0.50 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 671 -> 370 MB; at 6 GB of input CPU 794 -> 459 s, shuffle 3.02 -> 1.06 GB, spill 0.00 -> 0.71 GB, read 0.58 -> 0.40 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 1107 -> 1075 MB; with hot keys, at 1 GB of input CPU 269 -> 221 s, shuffle 0.50 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 370 MB.

@@ -30,6 +30,13 @@ def map_tag_value(tags: str | Column, key: str) -> Column:
     return F.try_element_at(_col(tags), F.lit(key))
 
 
+def colliding_keys(tags: str | Column) -> Column:
+    """The tags, without their values, if two different keys are equal when case is ignored; else null."""
+    keys = _col(tags)["key"]
+    collide = F.size(F.array_distinct(F.transform(keys, F.lower))) < F.size(F.array_distinct(keys))
+    return F.when(collide, F.transform(keys, lambda key: F.struct(key.alias("key"))))
+
+
 def tags_to_map(tags: str | Column) -> Column:
     """Key/value list to map.  Keys are distinct within a row, so no entry is lost."""
     return F.map_from_entries(_col(tags))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geozones.functions.geo import valid_position
-from geozones.functions.tags import has_tag
+from geozones.functions.tags import colliding_keys, has_tag
 from geozones.operators import cells, changes, clustering, density, documents, elements, field_profile, history, network, proximity, roads, signal_need, zones
 from geozones.operators import regions as regions_ops
 from geozones.plans import analysis, ingest, node_state
@@ -101,7 +101,9 @@ def highway_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current elements whose tag keys collide when case is ignored."""
-    current = elements.latest_elements(_osm(spark, data_dir), ["version", "tags"])
+    # Every version takes part in the choice of the current one, but few have tags that matter here.
+    versions = _osm(spark, data_dir).withColumn("tags", colliding_keys("tags"))
+    current = elements.latest_elements(versions, ["version", "tags"])
     return elements.tag_case_conflicts(current)
 
 

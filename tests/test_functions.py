@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from geozones.functions.geo import haversine_m, in_box, tile_x, tile_y, valid_position
+from geozones.functions.tags import colliding_keys
 from geozones.operators import cells
+from geozones.sources.schemas import OSM_ELEMENTS
 from tests.brute import haversine
 
 
@@ -70,3 +72,37 @@ def test_heat_cells_count_every_row(spark):
     out = cells.heat_cells(df, 12).collect()
     assert sum(r.n_points for r in out) == 4
     assert any((r.x, r.y, r.n_points) == (2005, 1544, 3) for r in out)
+
+
+def test_only_colliding_tags_are_kept(spark):
+    tags = [["Name", "name", "x"], ["name", "name"], ["a", None], [None, None, "É", "é"], [], None]
+    rows = [(k, None if t is None else [(key, "v") for key in t]) for k, t in enumerate(tags)]
+    df = spark.createDataFrame(rows, "id int, tags array<struct<key:string,value:string>>")
+    kept = {r.id: r.kept for r in df.select("id", colliding_keys("tags").alias("kept")).collect()}
+    assert {k: [t.key for t in v] for k, v in kept.items() if v is not None} == {0: tags[0], 3: tags[3]}
+
+
+def test_case_conflicts_of_the_current_version(spark, tmp_path):
+    from geozones import jobs
+
+    def row(id_, version, file, keys, visible=True, type_="node"):
+        tags = None if keys is None else [(key, "v") for key in keys]
+        known = {"element_id": id_, "element_type": type_, "version": version, "source_file": file, "visible": visible, "tags": tags}
+        return tuple(known.get(name) for name in OSM_ELEMENTS.names)
+
+    both = ["Name", "name", "NAME", "ref", "REF", "x"]
+    rows = [
+        *[row(1, 2, "a", both)] * 2, row(1, 1, "a", ["x"]),
+        row(2, 1, "a", both), row(2, 2, "a", ["name"]),  # mended since
+        row(3, 1, "a", both), row(3, 2, "a", None),
+        row(4, 1, "b", both), row(4, 1, "a", ["name"]),  # the first file counts
+        row(5, 1, "a", both), row(5, 2, "a", both, visible=False),
+        row(1, 1, "a", ["k", "K", None], type_="way"),
+        row(None, 1, "a", ["k", "K"]),
+    ]
+    spark.createDataFrame(rows, OSM_ELEMENTS).write.parquet(f"{tmp_path}/osm_elements.parquet")
+    found = jobs.tag_case_conflicts(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {
+        ("node", 1, "name", 3), ("node", 1, "ref", 2), ("way", 1, "k", 2), ("node", None, "k", 2)
+    }
+    assert found.count() == 4
